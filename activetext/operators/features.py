@@ -98,15 +98,12 @@ def features_array(c: Column | str = "features") -> Column:
 def hashed_counts(df: DataFrame, tokens: str = "tokens", num_features: int = NUM_FEATURES) -> DataFrame:
     """Add ``buckets`` (ascending distinct buckets hit) and ``counts`` per bucket."""
     hashed = HashingTF(inputCol=tokens, outputCol="_tf", numFeatures=num_features).transform(df)
-    dense = vector_to_array(F.col("_tf"))
-    cells = F.filter(
-        F.arrays_zip(F.sequence(F.lit(0), F.lit(num_features - 1)).alias("b"), dense.alias("c")),
-        lambda x: x["c"] > 0,
-    )
-    return hashed.withColumn("_cells", cells).select(
-        *df.columns,
-        F.transform("_cells", lambda x: x["b"]).alias("buckets"),
-        F.transform("_cells", lambda x: x["c"]).alias("counts"),
+    dense = F.col("_dense")
+    hit = F.filter(F.sequence(F.lit(0), F.lit(num_features - 1)), lambda i: dense[i] > 0)
+    return (
+        hashed.withColumn("_dense", vector_to_array(F.col("_tf")))
+        .withColumn("buckets", hit)
+        .select(*df.columns, "buckets", F.transform("buckets", lambda i: dense[i]).alias("counts"))
     )
 
 

@@ -28,12 +28,26 @@ RECORDS = "tweet_stream"
 METRIC_WRITES = "model_metrics"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer partitions than the cluster has cores.
+
+    A large table is read as many splits and is left alone (no shuffle); a
+    table stored as a single small file would otherwise leave all but one core
+    idle during per-row text work.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def posts(spark: SparkSession, folder: str) -> DataFrame:
-    df = read_table(spark, table_path(folder, POSTS))
+    df = spread(read_table(spark, table_path(folder, POSTS)))
     return df.select(
         F.col("target").cast("int"), F.col("id").cast("bigint"),
         *[F.col(c).cast("string") for c in POST_COLUMNS[2:]],
@@ -41,7 +55,7 @@ def posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_pool(spark: SparkSession, folder: str) -> DataFrame:
-    df = read_table(spark, table_path(folder, RAW_POOL))
+    df = spread(read_table(spark, table_path(folder, RAW_POOL)))
     return df.select(*[F.col(c).cast("string") for c in POOL_COLUMNS])
 
 
