@@ -29,6 +29,8 @@ TOP_N_LIMIT = 100_000
 RANK = "_rank"
 _PID = "_pid"
 _POS = "_pos"
+_TIE = "_tie"
+_TIE_SEED = 17
 _POS_BITS = 33  # monotonically_increasing_id = partition << 33 | position
 
 
@@ -46,16 +48,21 @@ def rank_rows(
 ) -> DataFrame:
     """Add ``rank_col`` = 1-based position of each row in ``order``.
 
-    Rows equal in the order get consecutive ranks in an unspecified order.
+    Rows equal in the order get consecutive ranks in an unspecified order: a
+    random tie-break is appended, so a key shared by a large share of the
+    rows is spread over several range partitions instead of landing in one.
     """
     spark = df.sparkSession
     shared_dir(spark)
     parts = _partitions(df, num_partitions)
+    full_order = [*order, F.col(_TIE)]
     positioned = (
-        df.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
+        df.withColumn(_TIE, F.rand(_TIE_SEED))
+        .repartitionByRange(parts, *full_order)
+        .sortWithinPartitions(*full_order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
+        .drop(_TIE)
         .checkpoint(eager=True)
     )
     counts = {r[_PID]: r["count"] for r in positioned.groupBy(_PID).count().collect()}

@@ -71,8 +71,9 @@ def upsert_posts_batch(spark: SparkSession, folder: str, table_root: str | None
     """
     root = table_root or new_run_dir(spark, "posts-by-id")
     documents = ingest.keyed_post_documents(spark, root)
-    decoded = topic.decode_records(topic.dedup_records(tables.records(spark, folder)))
-    documents.merge(decoded, "backfill")
+    # Copies of a record cannot change the latest message of an id, so the
+    # records go straight to the per-id aggregate (one shuffle, by id).
+    documents.merge(topic.decode_records(tables.records(spark, folder)), "backfill")
     return documents.read().select("id", "target", "date", "flag", "user", "text")
 
 
