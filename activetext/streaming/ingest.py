@@ -20,7 +20,7 @@ committed batch.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,13 +63,46 @@ def _earlier_batches(spark: SparkSession, root: str, batch_id: int) -> DataFrame
     return stored.filter(F.col("batch_id") < batch_id)
 
 
+# Up to this many topic partitions in one batch get a filter each on the
+# stored keys; beyond it one offset range covers them all.
+RANGE_FILTER_PARTITIONS = 64
+
+
+def offset_ranges(rows: DataFrame) -> Column | None:
+    """A filter that keeps stored records in the offset ranges of ``rows``.
+
+    Offsets grow within a topic partition, so a redelivered copy lies inside
+    the offset range of its own partition in the batch.  The filter goes to
+    the Parquet scan of the stored keys and skips row groups outside those
+    ranges.  None when ``rows`` is empty.
+    """
+    ranges = (
+        rows.groupBy("msg_partition")
+        .agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi"))
+        .limit(RANGE_FILTER_PARTITIONS + 1)
+        .collect()
+    )
+    if not ranges:
+        return None
+    if len(ranges) > RANGE_FILTER_PARTITIONS:
+        lo, hi = rows.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        return F.col("msg_offset").between(lo, hi)
+    cond = None
+    for r in ranges:
+        part = F.col("msg_partition").eqNullSafe(F.lit(r["msg_partition"]))
+        one = part & F.col("msg_offset").between(r["lo"], r["hi"])
+        cond = one if cond is None else cond | one
+    return cond
+
+
 def append_new_records(batch: DataFrame, batch_id: int, table_root: str,
                        quarantine_root: str) -> None:
     """Write one micro-batch: valid records once each, invalid ones aside.
 
     A record already stored by an earlier batch is skipped (left anti join on
-    the record key against earlier batches only), and the batch's own folder
-    is overwritten, so replaying a batch gives the same table.
+    the record key against earlier batches only, their keys cut to the
+    batch's offset ranges first), and the batch's own folder is overwritten,
+    so replaying a batch gives the same table.
     """
     spark = batch.sparkSession
     decoded = topic.with_decoded(topic.dedup_records(batch)).persist()
@@ -81,7 +114,10 @@ def append_new_records(batch: DataFrame, batch_id: int, table_root: str,
             rows = decoded.filter(cond).select(*cols)
             earlier = _earlier_batches(spark, root, batch_id)
             if earlier is not None:
-                rows = rows.join(earlier.select(*topic.RECORD_KEY), list(topic.RECORD_KEY), "left_anti")
+                in_range = offset_ranges(rows)
+                if in_range is not None:
+                    stored = earlier.filter(in_range).select(*topic.RECORD_KEY)
+                    rows = rows.join(stored, list(topic.RECORD_KEY), "left_anti")
             rows.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
     finally:
         decoded.unpersist()
