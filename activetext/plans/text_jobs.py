@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from activetext.functions import text as T
 from activetext.operators import features as FT
 from activetext.plans import tables
+from activetext.session import new_run_dir
 
 
 def _text_step(spark: SparkSession, folder: str, step) -> DataFrame:
@@ -70,7 +71,18 @@ def idf(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tfidf_terms(spark: SparkSession, folder: str) -> DataFrame:
-    return FT.tfidf_terms(_tokenized(spark, folder), ["id"])
+    """TF-IDF per (post, term).
+
+    Both branches (document frequency per term, term counts per post) need
+    the tokens, so they are written once to the shared folder and read twice
+    instead of cleaning every text twice; the stored table also cuts the
+    lineage.  The join by term stays a shuffle join that adaptive execution
+    splits for a very frequent term, or a broadcast when the vocabulary is
+    measured small.
+    """
+    stored = f"{new_run_dir(spark, 'post-tokens')}/tokens"
+    _tokenized(spark, folder).write.parquet(stored)
+    return FT.tfidf_terms(spark.read.parquet(stored), ["id"])
 
 
 def top_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
