@@ -102,3 +102,12 @@ def validate_posts(posts: DataFrame) -> DataFrame:
     return posts.select(*POST_COLUMNS).withColumn("reason", reason).select(
         *POST_COLUMNS, F.col("reason").isNull().alias("ok"), "reason"
     )
+
+
+def label_counts(df: DataFrame, split: str = "split", label: str = "target") -> DataFrame:
+    """Rows per (split, label): the class balance of each part of a split.
+
+    An ordinary grouped count, combined map-side, so a part or label holding
+    most rows never gathers them in one task.
+    """
+    return df.groupBy(split, label).agg(F.count(F.lit(1)).alias("count"))

@@ -38,6 +38,10 @@ def strip_punctuation(spark: SparkSession, folder: str) -> DataFrame:
     return _text_step(spark, folder, T.strip_punctuation)
 
 
+def lowercase(spark: SparkSession, folder: str) -> DataFrame:
+    return _text_step(spark, folder, T.lowercase)
+
+
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
     return tables.posts(spark, folder).select("id", T.clean_text("text").alias("text_clean"))
 
