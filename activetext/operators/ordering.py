@@ -13,6 +13,10 @@ counts of a stratified split are collected.
 
 ``take_first`` returns only the first n rows: for n up to ``TOP_N_LIMIT`` it
 uses Spark's top-k operator (each task keeps n rows), above that the ranking.
+The top-k operator merges n rows from every input partition in one task, so
+when that merge would pass ``FAN_IN_ROWS`` the rows that cannot be among the
+first n are dropped first by a cutoff on the leading order column (one
+approximate-quantile pass, then checked), or the ranking is used.
 """
 
 from __future__ import annotations
@@ -26,6 +30,10 @@ from pyspark.sql import functions as F
 from activetext.session import shared_dir
 
 TOP_N_LIMIT = 100_000
+# Rows one task may merge in a top-k: n rows per input partition.
+FAN_IN_ROWS = 5_000_000
+# Rank error of the cutoff quantile is at most rows / CUTOFF_ACCURACY.
+CUTOFF_ACCURACY = 10_000
 RANK = "_rank"
 _PID = "_pid"
 _POS = "_pos"
@@ -81,13 +89,60 @@ def take_first(
     n: int,
     order: Sequence[Column | str],
     limit_threshold: int = TOP_N_LIMIT,
+    lead: tuple[str, bool] | None = None,
+    total: int | None = None,
+    fan_in_rows: int = FAN_IN_ROWS,
 ) -> DataFrame:
-    """The first n rows in ``order`` (all rows when fewer)."""
-    if n <= limit_threshold:
+    """The first n rows in ``order`` (all rows when fewer).
+
+    ``lead`` = (column, descending) names the numeric column ``order`` starts
+    with (ascending puts nulls first, descending last, as Spark does); with
+    it, a top-k whose merge would be too wide is narrowed by a cutoff on that
+    column.  ``total`` is the row count when the caller knows it.
+    """
+    if n > limit_threshold:
+        return _take_by_rank(df, n, order)
+    if n * df.rdd.getNumPartitions() <= fan_in_rows:
         return df.orderBy(*order).limit(n)
+    if lead is not None:
+        chosen = _take_above_cutoff(df, n, order, *lead, total=total)
+        if chosen is not None:
+            return chosen
+    return _take_by_rank(df, n, order)
+
+
+def _take_by_rank(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
     return rank_rows(df, order).filter(F.col(RANK) <= n).drop(RANK)
 
 
+def _take_above_cutoff(
+    df: DataFrame, n: int, order: Sequence[Column | str], column: str, descending: bool,
+    total: int | None = None,
+) -> DataFrame | None:
+    """The first n rows, found among the rows on the near side of a cutoff.
+
+    The cutoff is a value of ``column`` at quantile (n + slack) / total from
+    the front, slack = the sketch's rank error, so at least n rows reach it;
+    every row beyond it comes later in ``order`` than all rows before it.
+    The n rows are checkpointed and counted: fewer than n means the cutoff
+    fell short (nulls, a loose sketch), and None tells the caller to rank.
+    """
+    total = df.count() if total is None else total
+    if total <= n:
+        return df.orderBy(*order).limit(n)
+    slack = math.ceil(total / CUTOFF_ACCURACY) + 1
+    share = min(1.0, (n + slack) / total)
+    q = 1.0 - share if descending else share
+    cut = df.agg(F.percentile_approx(F.col(column), q, CUTOFF_ACCURACY).alias("c")).first()["c"]
+    if cut is None:
+        return None
+    c = F.col(column)
+    near = c >= F.lit(cut) if descending else (c <= F.lit(cut)) | c.isNull()
+    shared_dir(df.sparkSession)
+    chosen = df.filter(near).orderBy(*order).limit(n).checkpoint(eager=True)
+    return chosen if chosen.count() == n else None
+
+
 def random_key(seed: int) -> Column:
     """Uniform random sort key, fixed by the seed for a given input layout."""
     return F.rand(seed)
@@ -102,7 +157,7 @@ def sample_exact(df: DataFrame, n: int, seed: int, total: int | None = None) ->
     if n > total:
         raise ValueError(f"cannot sample {n} rows from {total}")
     keyed = df.withColumn("_r", random_key(seed))
-    return take_first(keyed, n, [F.col("_r")]).drop("_r")
+    return take_first(keyed, n, [F.col("_r")], lead=("_r", False), total=total).drop("_r")
 
 
 def allocate(counts: dict, fraction: float, total: int | None = None) -> dict:

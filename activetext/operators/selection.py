@@ -55,7 +55,7 @@ def select_top_uncertain(
     """The k = min(amount, pool rows) rows of greatest uncertainty."""
     n = scored.count() if pool_rows is None else pool_rows
     k = query_size(amount, n)
-    return take_first(scored, k, uncertainty_order(u, key, tiebreak))
+    return take_first(scored, k, uncertainty_order(u, key, tiebreak), lead=(u, True), total=n)
 
 
 def flag_top_uncertain(
@@ -74,7 +74,7 @@ def flag_top_uncertain(
     if k > TOP_N_LIMIT:
         ranked = rank_rows(scored, order)
         return ranked.withColumn("query", F.col(RANK) <= k).drop(RANK)
-    chosen = take_first(scored.select(u, key, row_id), k, order)
+    chosen = take_first(scored.select(u, key, row_id), k, order, lead=(u, True), total=n)
     marked = chosen.select(row_id, F.lit(True).alias("query"))
     return scored.join(F.broadcast(marked), row_id, "left").withColumn(
         "query", F.coalesce(F.col("query"), F.lit(False))
