@@ -98,12 +98,13 @@ def features_array(c: Column | str = "features") -> Column:
 def hashed_counts(df: DataFrame, tokens: str = "tokens", num_features: int = NUM_FEATURES) -> DataFrame:
     """Add ``buckets`` (ascending distinct buckets hit) and ``counts`` per bucket."""
     hashed = HashingTF(inputCol=tokens, outputCol="_tf", numFeatures=num_features).transform(df)
-    dense = F.col("_dense")
-    hit = F.filter(F.sequence(F.lit(0), F.lit(num_features - 1)), lambda i: dense[i] > 0)
-    return (
-        hashed.withColumn("_dense", vector_to_array(F.col("_tf")))
-        .withColumn("buckets", hit)
-        .select(*df.columns, "buckets", F.transform("buckets", lambda i: dense[i]).alias("counts"))
+    # One pass over the bucket values keeps (bucket, count) where the count is positive.
+    hits = F.array_compact(F.transform(
+        vector_to_array(F.col("_tf")),
+        lambda x, i: F.when(x > 0, F.struct(i.alias("b"), x.alias("c"))),
+    ))
+    return hashed.select(*df.columns, hits.alias("_hits")).select(
+        *df.columns, F.col("_hits.b").alias("buckets"), F.col("_hits.c").alias("counts")
     )
 
 
