@@ -10,25 +10,15 @@ sketches make a candidate, which is verified on all shingles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from activetext.llm.columns import plain_words, shingles
 from activetext.llm.stored import StoredTables
 
 BROADCAST_SHINGLES = 500_000
 
 
-def shingle_set(text: str, words: int) -> Column:
-    """Distinct hashes of the runs of ``words`` words (letters and digits, lower case)."""
-    found = F.array_remove(F.split(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-
-    def run(w: Column) -> Column:
-        starts = F.when(F.size(w) >= words, F.sequence(F.lit(0), F.size(w) - words)).otherwise(F.array().cast("array<int>"))
-        return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(words)])))
-
-    return F.transform(F.array(found), run)[0]  # binds the words once
-
-
 def benchmark_overlaps(
     docs: DataFrame, benchmark: DataFrame, words: int = 5, containment: float = 0.8
 ) -> DataFrame:
@@ -41,7 +31,7 @@ def benchmark_overlaps(
     out; repeated rows give one result row.
     """
     tables = StoredTables(docs.sparkSession, "decontamination")
-    items = benchmark.select(F.col("item_id"), F.array_sort(shingle_set("text", words)).alias("item"))
+    items = benchmark.select(F.col("item_id"), F.array_sort(shingles(plain_words(F.col("text")), words)).alias("item"))
     items = items.where("size(item) > 0").groupBy("item").agg(F.min("item_id").alias("item_id"))
     missing = F.floor(F.size("item") * (1 - containment) + 1e-9).cast("int")
     sketch = F.slice("item", 1, missing + 1)
@@ -52,7 +42,7 @@ def benchmark_overlaps(
     cutoff = max((c["cutoff"] for c in cutoffs), default=-(2**63))
     if sum(c["n"] for c in cutoffs) <= BROADCAST_SHINGLES:
         items = F.broadcast(items)
-    hashed = docs.where("doc_id is not null").select("doc_id", shingle_set("text", words).alias("doc"))
+    hashed = docs.where("doc_id is not null").select("doc_id", shingles(plain_words(F.col("text")), words).alias("doc"))
     met = hashed.select("doc_id", "doc", F.explode("doc").alias("shingle")).where(F.col("shingle") <= cutoff)
     shared = F.size(F.array_intersect("doc", "item")) / F.size("item")
     found = met.join(items, "shingle").select("doc_id", "item_id", shared.alias("containment"))
