@@ -89,8 +89,8 @@ def pack_documents(
     A document is its text's token ids and an end token (id 0); it is cut into full
     windows and a rest, and the rests share windows.  Returns one row per piece: doc_id,
     start (its document's ids before it), length, ids_crc32 (of the ids as little-endian
-    unsigned 32-bit numbers), doc_tokens, sequence_id, offset, and with ``with_ids`` the
-    ids.  A null or empty text is an end token alone.  Repeated rows are packed as often
+    unsigned 32-bit numbers), doc_tokens, sequence_id, offset, and with ``with_ids`` those
+    bytes as ids.  A null or empty text is an end token alone.  Repeated rows are packed as often
     as they occur; a row without doc_id is packed too and keeps its null.
     """
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -107,13 +107,13 @@ def pack_documents(
                         piece = ids[start : start + window]
                         row += 1
                         pieces.append((doc_id, start, len(piece), crc32(piece.tobytes()), len(ids), row)
-                                      + (piece.astype(np.int32),) * with_ids)
+                                      + (piece.tobytes(),) * with_ids)
                 out = pd.DataFrame(pieces, columns=names)
                 yield out.astype({"doc_id": "Int64"})
 
     tables = StoredTables(docs.sparkSession, "packing")
     schema = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, row bigint"
-    schema += ", ids array<int>" * with_ids
+    schema += ", ids binary" * with_ids
     names = [c.split()[0] for c in schema.split(", ")]
     texts = docs.select(F.col("doc_id").cast("string"), F.col("text").cast("string"))
     pieces = tables.put(texts.mapInPandas(cut, schema))
@@ -127,7 +127,7 @@ def pack_documents(
 
     kept = [c for c in names if c not in ("row", "ids")]
     result = [*kept, "sequence_id", "offset"] + ["ids"] * with_ids
-    out = ", ".join([f"{c} bigint" for c in result if c != "ids"] + ["ids array<int>"] * with_ids)
+    out = ", ".join([f"{c} bigint" for c in result if c != "ids"] + ["ids binary"] * with_ids)
     part = F.pmod(F.hash("doc_id", "start", "row"), F.lit(groups))
     return pieces.withColumn("part", part).groupBy("part").applyInPandas(place, out)
 
