@@ -96,9 +96,10 @@ def split_words(c: Column | str) -> Column:
 
 def expand_slang(c: Column | str) -> Column:
     """Replace each word whose upper case is a slang key; join with one space."""
-    lookup = slang_lookup()
+    lookup, known = slang_lookup(), _slang_keys_values()[0]
     words = split_words(c)
-    expanded = F.transform(words, lambda w: F.coalesce(lookup[F.upper(w)], w))
+    # a long list of literals is a hash set, a map is scanned: few words get as far as the map
+    expanded = F.transform(words, lambda w: F.when(F.upper(w).isin(known), lookup[F.upper(w)]).otherwise(w))
     return F.array_join(expanded, " ")
 
 
@@ -147,10 +148,7 @@ def english_stop_words(language: str = "english") -> tuple[str, ...]:
 def remove_stop_words(tokens: Column | str, language: str = "english") -> Column:
     """Drop tokens equal, ignoring case, to a stop word; keep order and repeats."""
     words = sorted({w.lower() for w in english_stop_words(language)})
-    lookup = F.map_from_arrays(
-        F.array(*[F.lit(w) for w in words]), F.array(*[F.lit(True) for _ in words])
-    )
-    return F.filter(_col(tokens), lambda t: lookup[F.lower(t)].isNull())
+    return F.filter(_col(tokens), lambda t: ~F.lower(t).isin(words))
 
 
 def code_point_length(c: Column | str) -> Column:

@@ -26,6 +26,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from activetext.session import shared_dir
 
@@ -143,9 +144,15 @@ def _take_above_cutoff(
     return chosen if chosen.count() == n else None
 
 
-def random_key(seed: int) -> Column:
-    """Uniform random sort key, fixed by the seed for a given input layout."""
-    return F.rand(seed)
+def random_key(df: DataFrame, seed: int) -> Column:
+    """Random sort key of a row, the same on any cluster: a hash of seed and values.
+
+    Copies of a row share their key, so they stand together in the order; which of
+    them comes first makes no difference to any result.  Arrays and vectors are left
+    out, as they are made from the other columns.
+    """
+    plain = [f.name for f in df.schema.fields if isinstance(f.dataType, AtomicType)]
+    return F.xxhash64(F.lit(seed), *[x for c in plain for x in (F.col(c), F.col(c).isNull())])
 
 
 def sample_exact(df: DataFrame, n: int, seed: int, total: int | None = None) -> DataFrame:
@@ -156,7 +163,7 @@ def sample_exact(df: DataFrame, n: int, seed: int, total: int | None = None) ->
     total = df.count() if total is None else total
     if n > total:
         raise ValueError(f"cannot sample {n} rows from {total}")
-    keyed = df.withColumn("_r", random_key(seed))
+    keyed = df.withColumn("_r", random_key(df, seed))
     return take_first(keyed, n, [F.col("_r")], lead=("_r", False), total=total).drop("_r")
 
 
@@ -184,7 +191,7 @@ def allocate(counts: dict, fraction: float, total: int | None = None) -> dict:
 
 def stratified_ranks(df: DataFrame, by: str, seed: int) -> tuple[DataFrame, dict]:
     """Random rank of each row within its class, plus the class sizes."""
-    keyed = df.withColumn("_r", random_key(seed))
+    keyed = df.withColumn("_r", random_key(df, seed))
     ranked = rank_rows(keyed, [F.col(by).asc_nulls_last(), F.col("_r")])
     sizes = {r[by]: r["count"] for r in ranked.groupBy(by).count().collect()}
     starts, running = {}, 0

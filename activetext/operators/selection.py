@@ -42,7 +42,8 @@ def query_size(amount: int, pool_rows: int) -> int:
 
 
 def uncertainty_order(u: str = "u", key: str = "id", tiebreak: str | None = None) -> list[Column]:
-    order = [F.col(u).desc(), F.col(key).asc()]
+    """Most uncertain first; uncertainties equal to nine decimals are ties, which go to the smaller key."""
+    order = [F.round(u, 9).desc(), F.col(key).asc()]
     if tiebreak:
         order.append(F.col(tiebreak).asc())
     return order
@@ -55,7 +56,8 @@ def select_top_uncertain(
     """The k = min(amount, pool rows) rows of greatest uncertainty."""
     n = scored.count() if pool_rows is None else pool_rows
     k = query_size(amount, n)
-    return take_first(scored, k, uncertainty_order(u, key, tiebreak), lead=(u, True), total=n)
+    rounded = scored.withColumn("_u", F.round(u, 9))
+    return take_first(rounded, k, uncertainty_order("_u", key, tiebreak), lead=("_u", True), total=n).drop("_u")
 
 
 def flag_top_uncertain(
@@ -74,7 +76,8 @@ def flag_top_uncertain(
     if k > TOP_N_LIMIT:
         ranked = rank_rows(scored, order)
         return ranked.withColumn("query", F.col(RANK) <= k).drop(RANK)
-    chosen = take_first(scored.select(u, key, row_id), k, order, lead=(u, True), total=n)
+    narrow = scored.select(F.round(u, 9).alias(u), key, row_id)
+    chosen = take_first(narrow, k, order, lead=(u, True), total=n)
     marked = chosen.select(row_id, F.lit(True).alias("query"))
     return scored.join(F.broadcast(marked), row_id, "left").withColumn(
         "query", F.coalesce(F.col("query"), F.lit(False))
@@ -98,7 +101,7 @@ def select_per_batch(
     batched = ranked.withColumn("batch", ((F.col(RANK) - 1) / batch_size).cast("int")).drop(RANK)
     if f >= 1:
         return batched.select("batch", key, u)
-    in_batch = Window.partitionBy("batch").orderBy(F.col(u).desc(), F.col(key).asc())
+    in_batch = Window.partitionBy("batch").orderBy(*uncertainty_order(u, key))
     size = Window.partitionBy("batch")
     return (
         batched.withColumn("_n", F.count(F.lit(1)).over(size))

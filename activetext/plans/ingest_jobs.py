@@ -105,7 +105,7 @@ def split_dataset(spark: SparkSession, folder: str, init_size: int = 10_000,
         raise ValueError(
             f"{n_rest} rows after the initial set; test and pool need {test_size + pool_size}"
         )
-    drawn = ordering.rank_rows(rest.withColumn("_r", ordering.random_key(seed)), [F.col("_r")])
+    drawn = ordering.rank_rows(rest.withColumn("_r", ordering.random_key(rest, seed)), [F.col("_r")])
     rank = F.col(ordering.RANK)
     chosen = drawn.filter(rank <= test_size + pool_size).select(
         F.when(rank <= test_size, "test").otherwise("pool").alias("split"), *POST_COLUMNS

@@ -21,6 +21,7 @@ RECORD_KEY = ("msg_partition", "msg_offset")
 REASON_NULL_VALUE = "null_value"
 REASON_NOT_JSON = "not_json"
 REASON_BAD_ID = "bad_id"
+END_MARK = "end of message"
 
 
 def posts_to_messages(posts: DataFrame) -> DataFrame:
@@ -54,8 +55,12 @@ def _decoded_fields(v: Column) -> dict[str, Column]:
 def with_decoded(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``reason`` (null for a valid record) and the decoded post fields."""
     value = F.col(value_col)
+    # The JSON reader ignores what follows a complete value, so the value is read as the
+    # first element of a list that must end with a mark: whatever follows it breaks that.
+    listed = F.col("_listed")
+    whole = (F.try_variant_get(listed, "$[1]", "string") == END_MARK) & F.try_variant_get(listed, "$[2]", "variant").isNull()
     parsed = F.col("_json")
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    is_object = F.coalesce(whole & F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
     id_ok = F.coalesce(_kind(parsed, "id").isin(*INTEGER_KINDS), F.lit(False))
     reason = (
         F.when(value.isNull(), F.lit(REASON_NULL_VALUE))
@@ -63,7 +68,9 @@ def with_decoded(records: DataFrame, value_col: str = "value") -> DataFrame:
         .when(~id_ok, F.lit(REASON_BAD_ID))
     )
     fields = _decoded_fields(parsed)
-    return records.withColumn("_json", F.try_parse_json(value)).select(
+    text = F.concat(F.lit("["), value, F.lit(f',"{END_MARK}"]'))
+    read = records.withColumn("_listed", F.try_parse_json(text))
+    return read.withColumn("_json", F.try_variant_get("_listed", "$[0]", "variant")).select(
         *records.columns,
         reason.alias("reason"),
         *[expr.alias(name) for name, expr in fields.items()],

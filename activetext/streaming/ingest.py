@@ -19,6 +19,8 @@ committed batch.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,14 +55,20 @@ def read_topic_stream(
     return reader.load(path)
 
 
-def _earlier_batches(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+def stream_identity(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream of a checkpoint; a new checkpoint is a new stream."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()["value"])["id"]
+
+
+def _other_batches(spark: SparkSession, root: str, stream: str, batch_id: int) -> DataFrame | None:
+    """What other streams and earlier batches of this one have stored."""
     try:
         stored = spark.read.parquet(root)
-    except AnalysisException:
-        return None
-    if "batch_id" not in stored.columns:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return stored.filter(F.col("batch_id") < batch_id)
+    return stored.filter((F.col("stream") != stream) | (F.col("batch_id") < batch_id))
 
 
 # Up to this many topic partitions in one batch get a filter each on the
@@ -96,13 +104,14 @@ def offset_ranges(rows: DataFrame) -> Column | None:
 
 
 def append_new_records(batch: DataFrame, batch_id: int, table_root: str,
-                       quarantine_root: str) -> None:
+                       quarantine_root: str, stream: str) -> None:
     """Write one micro-batch: valid records once each, invalid ones aside.
 
-    A record already stored by an earlier batch is skipped (left anti join on
-    the record key against earlier batches only, their keys cut to the
-    batch's offset ranges first), and the batch's own folder is overwritten,
-    so replaying a batch gives the same table.
+    A record that an earlier batch or another stream has stored is skipped (left
+    anti join on the record key, the stored keys cut to the batch's offset ranges
+    first), and the batch's own folder is overwritten, so replaying a batch gives
+    the same table.  ``stream`` is the stream's identity: batch numbers start again
+    with a new checkpoint, and its batches must not replace those stored before.
     """
     spark = batch.sparkSession
     decoded = topic.with_decoded(topic.dedup_records(batch)).persist()
@@ -112,13 +121,13 @@ def append_new_records(batch: DataFrame, batch_id: int, table_root: str,
             (quarantine_root, F.col("reason").isNotNull(), QUARANTINE_COLUMNS),
         ):
             rows = decoded.filter(cond).select(*cols)
-            earlier = _earlier_batches(spark, root, batch_id)
+            earlier = _other_batches(spark, root, stream, batch_id)
             if earlier is not None:
                 in_range = offset_ranges(rows)
                 if in_range is not None:
                     stored = earlier.filter(in_range).select(*topic.RECORD_KEY)
                     rows = rows.join(stored, list(topic.RECORD_KEY), "left_anti")
-            rows.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+            rows.write.mode("overwrite").parquet(f"{root}/stream={stream}/batch_id={batch_id}")
     finally:
         decoded.unpersist()
 
@@ -126,7 +135,9 @@ def append_new_records(batch: DataFrame, batch_id: int, table_root: str,
 def start_decoded_append(records: DataFrame, table_root: str, quarantine_root: str,
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch_id: append_new_records(df, batch_id, table_root, quarantine_root)
+        lambda df, batch_id: append_new_records(
+            df, batch_id, table_root, quarantine_root, stream_identity(df.sparkSession, checkpoint)
+        )
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -138,17 +149,17 @@ def read_decoded(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, documents: KeyedDocuments,
-                 quarantine_root: str) -> None:
-    """Merge one micro-batch into the keyed post table (latest message wins)."""
-    note = f"batch={batch_id}"
-    if documents.applied(note):
-        return
+                 quarantine_root: str, stream: str) -> None:
+    """Merge one micro-batch into the keyed post table (latest message wins).
+
+    Merging a batch again changes nothing, so a replayed batch is merged like any other.
+    """
     decoded = topic.with_decoded(topic.dedup_records(batch)).persist()
     try:
         bad = decoded.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-        bad.write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={batch_id}")
+        bad.write.mode("overwrite").parquet(f"{quarantine_root}/stream={stream}/batch_id={batch_id}")
         valid = decoded.filter(F.col("reason").isNull())
-        documents.merge(valid.select(*DECODED_COLUMNS), note)
+        documents.merge(valid.select(*DECODED_COLUMNS), f"stream={stream} batch={batch_id}")
     finally:
         decoded.unpersist()
 
@@ -163,7 +174,9 @@ def start_keyed_upsert(records: DataFrame, table_root: str, quarantine_root: str
                        checkpoint: str, available_now: bool = True) -> StreamingQuery:
     documents = keyed_post_documents(records.sparkSession, table_root)
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch_id: upsert_batch(df, batch_id, documents, quarantine_root)
+        lambda df, batch_id: upsert_batch(
+            df, batch_id, documents, quarantine_root, stream_identity(df.sparkSession, checkpoint)
+        )
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

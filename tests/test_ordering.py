@@ -115,3 +115,12 @@ def test_allocate_within_one():
     quota = ordering.allocate(counts, 0.1)
     assert sum(quota.values()) == math.ceil(0.1 * 11500)
     assert all(abs(quota[c] - 0.1 * counts[c]) <= 1 for c in counts)
+
+
+def test_seed_decides_whatever_the_partitions(spark, sf01):
+    posts = tables.posts(spark, sf01)
+    few, many = posts.coalesce(1), posts.repartition(13, "user")
+    samples = [Counter(ordering.sample_exact(df, 300, 5).collect()) for df in (few, many)]
+    assert samples[0] == samples[1]
+    splits = [Counter(ordering.stratified_split3(df).collect()) for df in (few, many)]
+    assert splits[0] == splits[1]

@@ -98,3 +98,26 @@ def test_stream_upsert_equals_batch(spark):
     batch = topic.latest_valid_per_id(topic.decode_records(topic.dedup_records(records_df(spark))))
     cols = ["id", "target", "text"]
     assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
+
+
+def test_only_one_whole_object_is_a_message(spark):
+    # Made-up values with something behind or around the object.
+    values = ['{"id": 1} tail', '{"id": 2}{"id": 3}', '{"id": 4}]', '{"id": 5}}', '{"id": 6}, {"id": 7}', '[{"id": 8}]', ' {"id": 9} ']
+    df = records_df(spark, [(k, 0, "t", T0, v) for k, v in enumerate(values)])
+    assert [r.id for r in topic.decode_records(df).collect()] == [9]
+
+
+def test_new_checkpoint_on_an_existing_table(spark):
+    base = tempfile.mkdtemp(prefix="checkpoints-")
+    for k, rows in enumerate([RECORDS[:2], [*RECORDS[1:3], *RECORDS[6:]]]):
+        src = os.path.join(base, f"in{k}")
+        os.makedirs(src)
+        _write_parts(spark, src, [rows])
+        for start, name in ((ingest.start_decoded_append, "rows"), (ingest.start_keyed_upsert, "posts")):
+            stream = ingest.read_topic_stream(spark, os.path.join(src, "*"))
+            start(stream, os.path.join(base, name), os.path.join(base, "bad-" + name),
+                  os.path.join(base, f"ck-{name}-{k}")).awaitTermination()
+    keys = [(r.msg_partition, r.msg_offset) for r in ingest.read_decoded(spark, os.path.join(base, "rows")).collect()]
+    assert sorted(keys) == [(0, 0), (0, 1), (0, 5), (1, 0), (1, 1)]
+    posts = ingest.keyed_post_documents(spark, os.path.join(base, "posts")).read()
+    assert {r.id: r.text for r in posts.collect()} == {1: "edit", 4: 'y\n"q"', 5: None}
