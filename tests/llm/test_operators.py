@@ -135,12 +135,12 @@ def test_repeated_lines_stay_once(spark, docs, empty):
     passage = prose(6, 200)
     rows = [
         (1, f"{passage}\nfirst one\n\n"), (2, f"only here\n{passage.upper()}"), (3, passage + " x"),
-        (4, None), (5, ""), (None, passage),
+        (4, None), (5, ""), (None, passage), (6, "one text of six\nits second line"), (6, passage),
     ]
     got = linededup.without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
-    texts = {r.doc_id: (r.text, r.removed_lines) for r in got.collect()}
-    assert texts == {
-        1: (rows[0][1], 0), 2: ("only here", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), None: (passage, 0),
+    assert {tuple(r) for r in got.collect()} == {
+        (1, rows[0][1], 0), (2, "only here", 1), (3, "", 1), (4, None, 0), (5, "", 0), (None, passage, 0),
+        (6, rows[6][1], 0), (6, "", 1),
     }
     assert linededup.without_repeated_lines(docs).count() == len(TEXTS)
     assert linededup.without_repeated_lines(empty).count() == 0
