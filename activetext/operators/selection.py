@@ -30,11 +30,16 @@ def uncertainty(p_pos: Column | str) -> Column:
     return F.lit(1.0) - F.greatest(p, F.lit(1.0) - p)
 
 
-def uncertainty_from_probability(probability: Column | str) -> Column:
-    """1 - the largest entry of an ML probability vector."""
-    from pyspark.ml.functions import vector_to_array
+def with_current_scores(pool: DataFrame, scores: DataFrame) -> DataFrame:
+    """``pool`` with n_new_samples, p_pos and u of each post's latest valid score.
 
-    return F.lit(1.0) - F.array_max(vector_to_array(probability))
+    A score is valid when p_pos lies in [0, 1].  Equal times go to the model with more
+    samples, then to the greater p_pos; a post without a valid score has nulls.
+    """
+    latest = F.struct("scored_at", "n_new_samples", "p_pos")
+    current = scores.where("p_pos between 0 and 1").groupBy("id").agg(F.max(latest).alias("s"))
+    current = current.select("id", "s.n_new_samples", "s.p_pos", uncertainty(F.col("s.p_pos")).alias("u"))
+    return pool.join(current, "id", "left")
 
 
 def query_size(amount: int, pool_rows: int) -> int:

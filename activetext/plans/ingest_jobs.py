@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activetext.operators import ordering
+from activetext.operators import ordering, relational
 from activetext.plans import tables
 from activetext.session import new_run_dir
 from activetext.sources import topic
@@ -37,16 +37,28 @@ def csv_infer(spark: SparkSession, folder: str) -> DataFrame:
 
 def validated_posts(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Every post with ok/reason; bad rows are written to a quarantine table."""
-    from activetext.operators.relational import validate_posts
-
-    checked = validate_posts(tables.posts(spark, folder))
+    checked = relational.validate_posts(tables.posts(spark, folder))
     target = quarantine or new_run_dir(spark, "posts-quarantine")
     checked.filter(~F.col("ok")).write.mode("overwrite").parquet(target)
     return checked
 
 
-def posts_to_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return topic.posts_to_messages(tables.posts(spark, folder))
+def posts_to_messages(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Send every post to a topic as one JSON message; returns the topic's messages."""
+    path = f"{out_dir or new_run_dir(spark, 'topic')}/messages"
+    topic.send_messages(topic.posts_to_messages(tables.posts(spark, folder)), path)
+    return spark.read.parquet(path).select("value")
+
+
+def ingest_posts_via_topic(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Send every post to a topic and stream the topic into a post table keyed by id.
+
+    With the ``out_dir`` of an earlier run all posts are sent again, and the consumer goes
+    on after the messages that it has read.
+    """
+    root = out_dir or new_run_dir(spark, "posts-via-topic")
+    posts_to_messages(spark, folder, root)
+    return _upserted(spark, f"{root}/messages", root).select(*POST_COLUMNS)
 
 
 def decode_post_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,14 +78,14 @@ def dedup_redelivered(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_posts_batch(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
     """Backfill the keyed post table from all records: latest valid message per id.
 
-    The merged table is committed as a new version, so readers see the old
-    table or the new one.
+    The result replaces what the table held before; readers see the old table
+    or the new one.
     """
     root = table_root or new_run_dir(spark, "posts-by-id")
     documents = ingest.keyed_post_documents(spark, root)
     # Copies of a record cannot change the latest message of an id, so the
     # records go straight to the per-id aggregate (one shuffle, by id).
-    documents.merge(topic.decode_records(tables.records(spark, folder)), "backfill")
+    documents.replace(topic.decode_records(tables.records(spark, folder)))
     return documents.read().select("id", "target", "date", "flag", "user", "text")
 
 
@@ -134,13 +146,24 @@ def stream_decode_posts(spark: SparkSession, folder: str, out_dir: str | None =
     return ingest.read_decoded(spark, f"{root}/posts")
 
 
-def stream_upsert_posts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Stream all records into the keyed post table, then read the table."""
-    root = out_dir or new_run_dir(spark, "stream-upsert")
-    records = ingest.read_topic_stream(spark, tables.records_glob(folder))
+def _upserted(spark: SparkSession, records: str, root: str) -> DataFrame:
+    """The keyed post table under ``root`` after all records of a topic have been merged."""
     query = ingest.start_keyed_upsert(
-        records, f"{root}/posts", f"{root}/quarantine", f"{root}/_checkpoint"
+        ingest.read_topic_stream(spark, records), f"{root}/posts", f"{root}/quarantine", f"{root}/_checkpoint"
     )
     query.awaitTermination()
-    docs = ingest.keyed_post_documents(spark, f"{root}/posts")
-    return docs.read().select("id", "target", "date", "flag", "user", "text")
+    return ingest.keyed_post_documents(spark, f"{root}/posts").read()
+
+
+def stream_upsert_posts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Stream all records into the keyed post table, then read the table."""
+    posts = _upserted(spark, tables.records_glob(folder), out_dir or new_run_dir(spark, "stream-upsert"))
+    return posts.select("id", "target", "date", "flag", "user", "text")
+
+
+def stream_hourly_sentiment(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Posts per UTC hour and label, after all records have been streamed into the keyed post table.
+
+    Counting the current posts, not the messages, puts late and edited posts right.
+    """
+    return relational.hourly_counts(stream_upsert_posts(spark, folder, out_dir))

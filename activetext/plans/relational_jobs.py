@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activetext.operators import keyed, ordering, relational
+from activetext.operators import keyed, ordering, relational, selection
 from activetext.plans import tables
 from activetext.session import new_run_dir
 from activetext.sources.schemas import POST_COLUMNS
@@ -76,13 +76,22 @@ def round_counts(spark: SparkSession, folder: str, amount: int = 5_000) -> DataF
     )
 
 
-def metrics_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all metrics writes into a keyed document table and read it back."""
-    store = keyed.KeyedDocuments(spark, new_run_dir(spark, "metrics"), ["n_new_samples"], ["written_at"])
+def metrics_upsert(spark: SparkSession, folder: str, table_root: str | None = None) -> DataFrame:
+    """Merge all metrics writes into a keyed document table, created if absent, and read it back."""
+    root = table_root or new_run_dir(spark, "metrics")
+    store = keyed.KeyedDocuments(spark, root, ["n_new_samples"], ["written_at"])
     store.merge(tables.metric_writes(spark, folder))
     return store.read()
 
 
+def pool_scores_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The pool with each post's current score and its uncertainty, stored as a table."""
+    path = f"{out_dir or new_run_dir(spark, 'scored-pool')}/pool"
+    scored = selection.with_current_scores(tables.pool(spark, folder), tables.pool_scores(spark, folder))
+    scored.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def learning_curve(spark: SparkSession, folder: str, sizes: int = 11) -> DataFrame:
     return keyed.learning_curve(keyed.metric_documents(tables.metric_writes(spark, folder)), sizes)
 

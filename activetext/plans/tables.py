@@ -2,8 +2,9 @@
 
 A data folder holds one Parquet table per name: ``tweets`` (labelled posts),
 ``pool_tweets`` (unlabelled pool as bulk-loaded, id as text),
-``tweet_labels`` (label lookup), ``tweet_stream`` (raw topic records) and
-``model_metrics`` (metrics writes of training runs).
+``tweet_labels`` (label lookup), ``tweet_stream`` (raw topic records),
+``model_metrics`` (metrics writes of training runs) and ``pool_scores``
+(model scores of pool posts).
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ RAW_POOL = "pool_tweets"
 LABELS = "tweet_labels"
 RECORDS = "tweet_stream"
 METRIC_WRITES = "model_metrics"
+POOL_SCORES = "pool_scores"
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -84,3 +86,10 @@ def records_glob(folder: str) -> str:
 def metric_writes(spark: SparkSession, folder: str) -> DataFrame:
     df = read_table(spark, table_path(folder, METRIC_WRITES))
     return df.select(*[F.col(f.name).cast(f.dataType) for f in METRICS_SCHEMA.fields])
+
+
+def pool_scores(spark: SparkSession, folder: str) -> DataFrame:
+    df = read_table(spark, table_path(folder, POOL_SCORES))
+    return df.selectExpr(
+        "cast(id as bigint)", "cast(n_new_samples as bigint)", "cast(scored_at as timestamp)", "cast(p_pos as double)"
+    )

@@ -51,21 +51,6 @@ def read_table(
     return reader.load(path)
 
 
-def write_table(
-    df: DataFrame,
-    path: str,
-    mode: str = "overwrite",
-    fmt: str = "parquet",
-    options: Mapping[str, str] | None = None,
-) -> None:
-    df.write.mode(mode).format(fmt).options(**dict(options or {})).save(path)
-
-
-def create_table_if_absent(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Create the table from ``df`` unless it exists; an existing one is kept."""
-    df.write.mode("ignore").format(fmt).save(path)
-
-
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write rows as comma-separated text with a header, no row-number column."""
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
@@ -88,8 +73,3 @@ def read_csv(
     elif schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
-
-
-def drop_columns(df: DataFrame, *names: str) -> DataFrame:
-    """Project every column except ``names``; absent names change nothing."""
-    return df.drop(*names)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -71,5 +70,3 @@ METRICS_SCHEMA = StructType(
         StructField("written_at", TimestampType()),
     ]
 )
-
-QUARANTINE_FIELDS = (StructField("ok", BooleanType()), StructField("reason", StringType()))

@@ -34,6 +34,23 @@ def posts_to_messages(posts: DataFrame) -> DataFrame:
     return posts.select(F.to_json(F.struct(*cols)).alias("value"))
 
 
+def send_messages(messages: DataFrame, path: str | None = None, fmt: str = "parquet",
+                  topic: str = "posts", options: dict[str, str] | None = None) -> None:
+    """Append ``messages`` (column ``value``) to a topic; all are stored when the call returns.
+
+    ``fmt="kafka"`` sends to a broker named in ``options``.  A file format adds record files
+    to the folder ``path``: each writing task is a topic partition, and offsets grow in it.
+    """
+    if fmt == "kafka":
+        messages.select("value").write.format("kafka").option("topic", topic).options(**(options or {})).save()
+        return
+    row = F.monotonically_increasing_id()  # the task's number in the upper 31 bits, the row's in the lower 33
+    messages.select(
+        row.bitwiseAND(F.lit((1 << 33) - 1)).alias("msg_offset"), F.shiftright(row, 33).cast("int").alias("msg_partition"),
+        F.lit(topic).alias("topic"), F.current_timestamp().alias("received_at"), "value",
+    ).write.mode("append").format(fmt).options(**(options or {})).save(path)
+
+
 def _kind(v: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
 

@@ -159,7 +159,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, documents: KeyedDocuments,
         bad = decoded.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
         bad.write.mode("overwrite").parquet(f"{quarantine_root}/stream={stream}/batch_id={batch_id}")
         valid = decoded.filter(F.col("reason").isNull())
-        documents.merge(valid.select(*DECODED_COLUMNS), f"stream={stream} batch={batch_id}")
+        documents.merge(valid.select(*DECODED_COLUMNS))
     finally:
         decoded.unpersist()
 

@@ -9,7 +9,7 @@ import pytest
 
 from activetext.session import build_session
 
-TABLES = ("tweets", "pool_tweets", "tweet_labels", "tweet_stream", "model_metrics")
+TABLES = ("tweets", "pool_tweets", "tweet_labels", "tweet_stream", "model_metrics", "pool_scores")
 
 
 @pytest.fixture(scope="session")

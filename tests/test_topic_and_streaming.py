@@ -6,7 +6,9 @@ import datetime as dt
 import os
 import tempfile
 
+from activetext.operators import relational
 from activetext.operators.keyed import KeyedDocuments
+from activetext.plans import ingest_jobs, tables
 from activetext.sources import topic
 from activetext.sources.schemas import RECORD_SCHEMA
 from activetext.streaming import ingest
@@ -121,3 +123,24 @@ def test_new_checkpoint_on_an_existing_table(spark):
     assert sorted(keys) == [(0, 0), (0, 1), (0, 5), (1, 0), (1, 1)]
     posts = ingest.keyed_post_documents(spark, os.path.join(base, "posts")).read()
     assert {r.id: r.text for r in posts.collect()} == {1: "edit", 4: 'y\n"q"', 5: None}
+
+
+def test_posts_sent_through_a_topic(spark, data_root):
+    folder, root = os.path.join(data_root, "odd"), tempfile.mkdtemp(prefix="via-topic-")
+    posts = [tuple(r) for r in tables.posts(spark, folder).collect()]
+    first = [tuple(r) for r in ingest_jobs.ingest_posts_via_topic(spark, folder, root).collect()]
+    assert len(first) == len({p[1] for p in posts}) and set(first) <= set(posts)
+    assert spark.read.parquet(f"{root}/messages").count() == len(posts)
+    again = [tuple(r) for r in ingest_jobs.ingest_posts_via_topic(spark, folder, root).collect()]
+    assert {r[1] for r in again} == {r[1] for r in first} and len(again) == len(first) and set(again) <= set(posts)
+
+
+def test_hour_of_a_post(spark):
+    dates = {  # made-up dates, right and wrong
+        "Mon Apr 06 22:19:45 PDT 2009": "2009-04-07 05:00:00", "Tue Jun 30 00:00:00 PDT 2009": "2009-06-30 07:00:00",
+        "Mon Feb 30 10:00:00 PDT 2009": None, "Mon Apr 06 24:00:00 PDT 2009": None, "Mon Apr 06 22:19:45 PST 2009": None,
+        "Mon Apr 06 22:19:45 PDT 2009\n": None, "Mon Xyz 06 22:19:45 PDT 2009": None, "": None, None: None,
+    }
+    df = spark.createDataFrame([(d, k) for k, d in enumerate(dates)], "date string, target int")
+    got = {r.target: r.hour and str(r.hour) for r in relational.hourly_counts(df).selectExpr("target", "string(hour) hour").collect()}
+    assert got == dict(enumerate(dates.values()))
