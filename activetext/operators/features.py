@@ -98,14 +98,8 @@ def features_array(c: Column | str = "features") -> Column:
 def hashed_counts(df: DataFrame, tokens: str = "tokens", num_features: int = NUM_FEATURES) -> DataFrame:
     """Add ``buckets`` (ascending distinct buckets hit) and ``counts`` per bucket."""
     hashed = HashingTF(inputCol=tokens, outputCol="_tf", numFeatures=num_features).transform(df)
-    # One pass over the bucket values keeps (bucket, count) where the count is positive.
-    hits = F.array_compact(F.transform(
-        vector_to_array(F.col("_tf")),
-        lambda x, i: F.when(x > 0, F.struct(i.alias("b"), x.alias("c"))),
-    ))
-    return hashed.select(*df.columns, hits.alias("_hits")).select(
-        *df.columns, F.col("_hits.b").alias("buckets"), F.col("_hits.c").alias("counts")
-    )
+    vector = F.unwrap_udt("_tf")  # sparse: only the buckets that were hit, in ascending order
+    return hashed.select(*df.columns, vector["indices"].alias("buckets"), vector["values"].alias("counts"))
 
 
 def with_tokens(posts: DataFrame, text_col: str = "text") -> DataFrame:

@@ -242,10 +242,22 @@ def stratified_split3(
     return ranked.withColumn("part", part).drop("_class_rank")
 
 
-def first_n_flag(
-    df: DataFrame, n: int, order: Sequence[Column | str], inside: str, outside: str
-) -> DataFrame:
-    """Add ``split``: ``inside`` for the first n rows in ``order``, else ``outside``."""
-    ranked = rank_rows(df, order)
-    split = F.when(F.col(RANK) <= n, inside).otherwise(outside)
-    return ranked.withColumn("split", split).drop(RANK)
+def first_n_flag(df: DataFrame, n: int, key: str, inside: str, outside: str) -> DataFrame:
+    """Add ``split``: ``inside`` for the n rows of smallest ``key`` (nulls first), else ``outside``.
+
+    Only the keys are ordered, to find the n-th.  Rows on either side of it are marked as they
+    are read; of the rows that share it, as many as still fit are drawn when not all do.
+    """
+    value = F.col(key)
+    first = take_first(df.select(key), n, [value.asc()]) if n > 0 else df.select(key).limit(0)
+    last = first.groupBy(key).count().orderBy(value.desc()).first()
+    if last is None:
+        return df.withColumn("split", F.lit(outside))
+    before = F.lit(False) if last[key] is None else value.isNull() | (value < last[key])
+    shares = value.eqNullSafe(F.lit(last[key]))
+    tied = df.filter(shares)
+    if tied.count() == last["count"]:
+        return df.withColumn("split", F.when(before | shares, inside).otherwise(outside))
+    tied = rank_rows(tied, []).withColumn("split", F.when(F.col(RANK) <= last["count"], inside).otherwise(outside))
+    others = df.filter(~shares).withColumn("split", F.when(before, inside).otherwise(outside))
+    return others.unionByName(tied.drop(RANK))

@@ -44,7 +44,7 @@ def validate_labelled_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def init_rest_split(spark: SparkSession, folder: str, n: int = 10_000) -> DataFrame:
-    flagged = ordering.first_n_flag(tables.posts(spark, folder), n, [F.col("id")], "init", "rest")
+    flagged = ordering.first_n_flag(tables.posts(spark, folder), n, "id", "init", "rest")
     return flagged.select("split", *POST_COLUMNS)
 
 

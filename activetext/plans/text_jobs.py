@@ -93,10 +93,14 @@ def top_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     return FT.top_terms(FT.inverse_document_frequency(_tokenized(spark, folder)), k)
 
 
-def featurize_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """1000-wide TF-IDF per post; the fitted model learns idf from these posts."""
+def featurize_posts(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """1000-wide TF-IDF per post; the fitted model learns idf from these posts.
+
+    The model is saved at ``model_path``, so that ``PipelineModel.load`` can apply it to other posts.
+    """
     posts = tables.posts(spark, folder)
     model = FT.fit_features(posts)
+    model.save(model_path or f"{new_run_dir(spark, 'feature-model')}/model")
     return FT.featurize(model, posts).select(
         "id", "target", FT.features_array("features").alias("features")
     )

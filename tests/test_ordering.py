@@ -124,3 +124,14 @@ def test_seed_decides_whatever_the_partitions(spark, sf01):
     assert samples[0] == samples[1]
     splits = [Counter(ordering.stratified_split3(df).collect()) for df in (few, many)]
     assert splits[0] == splits[1]
+
+
+def test_first_n_flag_with_ties_and_nulls(spark):
+    keys = [None, None, 1, 2, 2, 2, 3, 9]
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k int, row int").repartition(3)
+    for n in (0, 1, 2, 3, 4, 6, 8, 20):
+        rows = ordering.first_n_flag(df, n, "k", "in", "out").collect()
+        assert sorted(r.row for r in rows) == list(range(len(keys)))
+        chosen = sorted((r.k is not None, r.k or 0) for r in rows if r.split == "in")
+        assert chosen == [(k is not None, k or 0) for k in keys[:n]]
+    assert {r.split for r in ordering.first_n_flag(df.limit(0), 3, "k", "in", "out").collect()} == set()
