@@ -26,6 +26,7 @@ FOUND = re.compile(
     r"|(?P<date>(?<![\w-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w-]))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))"
     r"|(?P<phone>(?<![\w+])(?:\+1[ .-]?\(?\d{3}\)?[ .-]?|\(\d{3}\) ?)\d{3}[ .-]?\d{4}(?!\w)"
+    r"|(?<![\w+-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])"
     r"|(?<![\w+])\+(?!1\b)\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w))"
     r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))"
     r"|(?P<secret>(?<!\w)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?!\w))",
@@ -89,15 +90,22 @@ def _ip(text: str, key: bytes) -> str | None:
 
 def _date(text: str, key: bytes) -> str | None:
     numbers = [int(n) for n in re.findall(r"\d+", text)]
-    year_first = text[4] == "-"
+    year_first, month_first = text[4] == "-", text[2] == "/" and numbers[0] <= 12 < numbers[1]
+    if month_first:
+        numbers[:2] = numbers[1::-1]
     try:
         day = date(*numbers) if year_first else date(*reversed(numbers))
     except ValueError:
         return None
     if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
         return None
-    new = permuted(day.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
-    new = date.fromordinal(new + FIRST_DAY)
+    new = day
+    while new is day or month_first and new.day <= 12:  # else it would read as another day, day first
+        day = new
+        new = permuted(new.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
+        new = date.fromordinal(new + FIRST_DAY)
+    if month_first:
+        return f"{new:%m/%d}/{new.year}"
     return f"{new:%Y-%m-%d}" if year_first else f"{new:%d}{text[2]}{new:%m}{text[2]}{new.year}"
 
 
@@ -139,15 +147,19 @@ VALIDATED = {"email": _email, "ip": _ip, "date": _date, "ssn": _ssn, "phone": _p
 
 def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
     """``text`` with every valid value replaced, and how many there were."""
-    count = 0
-
-    def replace(found: re.Match) -> str:
-        nonlocal count
-        new = VALIDATED[found.lastgroup](found[0], key)
-        count += new is not None
-        return found[0] if new is None else new
-
-    return FOUND.sub(replace, text), count
+    parts, count, copied, at = [], 0, 0, 0
+    while found := FOUND.search(text, at):
+        kind, start, at = found.lastgroup, found.start(), found.end()
+        new = VALIDATED[kind](found[0], key)
+        if new is None and kind == "card":  # other numbers may stand before or after it
+            groups = [start + m.end() for m in re.finditer(r"\d+", found[0])]
+            for at in reversed(groups[:-1]):
+                if sum(map(str.isdigit, text[start:at])) >= 13 and (new := _card(text[start:at], key)):
+                    break
+        if new is not None:
+            parts += text[copied:start], new
+            copied, count = at, count + 1
+    return "".join(parts) + text[copied:], count
 
 
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:

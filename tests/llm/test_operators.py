@@ -268,3 +268,15 @@ def test_web_archive_round_trip(spark, tmp_path):
         assert header.startswith(b"WARC/1.1") and data[length : length + 4] == b"\r\n\r\n"
         data, read = data[length + 4 :], read + 1
     assert read == 6
+
+
+@pytest.mark.parametrize(("text", "stays"), [
+    ("4111111111111111 12/25", " 12/25"), ("4111 1111 1111 1111 123", " 123"), ("no 12 4111111111111111", "no 12 "),
+    ("555-010-7788", "-"), ("12/25/1990", "/"),
+])
+def test_personal_data_beside_other_numbers(text, stays):
+    # Invented card numbers with an expiry date, a security code and a count; an invented phone number and date.
+    new, count = pseudonyms.pseudonymised(text, b"key")
+    assert count == 1 and new != text and stays in new
+    assert [c.isdigit() for c in new] == [c.isdigit() for c in text]
+    assert "4111" not in new
