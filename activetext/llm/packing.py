@@ -13,6 +13,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from activetext.llm.stored import StoredTables
 
@@ -31,6 +32,20 @@ def load_encoding(rank_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+@lru_cache(maxsize=2)
+def load_tokenizer(rank_file: str) -> Tokenizer:
+    """The same tokenizer from the JSON file beside a rank file; slower, but it reads every text."""
+    return Tokenizer.from_file(f"{os.path.splitext(rank_file)[0]}.json")
+
+
+def token_ids(text: str, rank_file: str) -> np.ndarray:
+    """The ids of a text."""
+    try:
+        return load_encoding(rank_file).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # a run of about a million spaces is too long for its pattern search
+        return np.array(load_tokenizer(rank_file).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 class OpenWindows:
     """Windows by remaining capacity, in a segment tree that finds the tightest fit."""
 
@@ -96,13 +111,12 @@ def pack_documents(
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = load_encoding(rank_file).encode_to_numpy
         row = 0
         for pdf in batches:
             for at in range(0, len(pdf), 1000):
                 part, pieces = pdf.iloc[at : at + 1000], []
                 for doc_id, text in zip(part["doc_id"], part["text"], strict=True):
-                    ids = np.append(encode(text or "", allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
+                    ids = np.append(token_ids(text or "", rank_file), END_OF_DOCUMENT).astype("<u4")
                     for start in range(0, len(ids), window):
                         piece = ids[start : start + window]
                         row += 1

@@ -280,3 +280,10 @@ def test_personal_data_beside_other_numbers(text, stays):
     assert count == 1 and new != text and stays in new
     assert [c.isdigit() for c in new] == [c.isdigit() for c in text]
     assert "4111" not in new
+
+
+def test_packing_reads_a_very_long_run_of_spaces(spark):
+    text = "a" + " " * 1_000_000 + "b"
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = packing.pack_documents(spark.createDataFrame([(1, text), (2, "b")], "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.doc_tokens for r in rows} == {1: len(tokenizer.encode(text, add_special_tokens=False).ids) + 1, 2: 2}
