@@ -287,3 +287,18 @@ def test_packing_reads_a_very_long_run_of_spaces(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = packing.pack_documents(spark.createDataFrame([(1, text), (2, "b")], "doc_id bigint, text string")).collect()
     assert {r.doc_id: r.doc_tokens for r in rows} == {1: len(tokenizer.encode(text, add_special_tokens=False).ids) + 1, 2: 2}
+
+
+def test_lines_with_one_word_changed_are_found(spark):
+    # Invented lines of 5 to 40 words, each followed by a copy with another word in one place.
+    rng, rows = random.Random(4), []
+    for k in range(400):
+        words = (5, 10, 20, 40)[k % 4]
+        line = ["".join(rng.choices("abcdefghijklmnoprstu", k=6)) for _ in range(words)]
+        other = [*line]
+        other[rng.randrange(words)] = "".join(rng.choices("vwxyz", k=6))
+        rows += [(2 * k, " ".join(line)), (2 * k + 1, " ".join(other))]
+    got = linededup.without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    same = sum(linededup.alike(a, b, 0.8) for (_, a), (_, b) in zip(rows[::2], rows[1::2], strict=True))
+    gone = [r.doc_id for r in got if r.removed_lines]
+    assert all(i % 2 for i in gone) and same > 300 and len(gone) >= 0.98 * same
