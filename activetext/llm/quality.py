@@ -34,6 +34,7 @@ def measures(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("w").cast("bigint").alias("n_words"),
         F.char_length(F.array_join("w", "")).cast("bigint").alias("word_chars"),
         F.regexp_count("t", F.lit(r"[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
+        F.regexp_count("t", F.lit(r"\p{L}[#*$%&|<>]|[#*$%&|<>]\p{L}")).cast("bigint").alias("n_joined_symbols"),
         F.regexp_count("t", F.lit(r"\p{Lu}")).cast("bigint").alias("n_capitals"),
         F.regexp_count("t", F.lit(r"[!?|]")).cast("bigint").alias("n_marks"),
         F.size("lines").cast("bigint").alias("n_lines"),
@@ -62,6 +63,7 @@ def votes() -> dict[str, Column]:
         "long_enough": F.when(F.col("n_words") >= 2 * MIN_WORDS, 1).when(F.col("n_words") < MIN_WORDS, 0),
         "word_length": F.when(length.between(3, 10), 1).otherwise(0),
         "few_symbols": share("n_symbols", "n_words", 0.02, 0.1),
+        "clean_words": share("n_joined_symbols", "n_words", 0.01, 0.05),
         "few_capitals": share("n_capitals", "word_chars", 0.1, 0.3),
         "few_marks": share("n_marks", "n_words", 0.05, 0.2),
         "new_lines": share("n_dup_lines", "n_lines", 0.1, 0.3),
@@ -77,17 +79,17 @@ def estimate_accuracies(patterns: list[tuple[dict[str, int | None], int]]) -> tu
 
     ``patterns`` are the combinations of votes with their numbers of documents.  Every
     estimate carries ten documents' worth of the starting belief that rules are right
-    more often than not.
+    more often than not, and seldom vote against a good document.
     """
     rules = list(patterns[0][0]) if patterns else []
-    good, right = 0.9, {r: (0.9, 0.6) for r in rules}
+    good, right = 0.9, {r: (0.99, 0.6) for r in rules}
     for _ in range(ROUNDS):
         belief = [(votes, n, 1 / (1 + math.exp(-log_odds(votes, good, right)))) for votes, n in patterns]
         good = (sum(n * p for _, n, p in belief) + 9) / (sum(n for _, n, _ in belief) + 10)
         for r in rules:
             on_good = [sum(n * p for votes, n, p in belief if votes[r] == v) for v in (0, 1)]
             on_bad = [sum(n * (1 - p) for votes, n, p in belief if votes[r] == v) for v in (0, 1)]
-            right[r] = (on_good[1] + 9) / (sum(on_good) + 10), (on_bad[0] + 6) / (sum(on_bad) + 10)
+            right[r] = (on_good[1] + 9.9) / (sum(on_good) + 10), (on_bad[0] + 6) / (sum(on_bad) + 10)
     return good, right
 
 
@@ -120,9 +122,10 @@ def quality_filter(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """
     tables, rules = StoredTables(docs.sparkSession, "quality"), votes()
     rows = tables.put(measures(docs).select("*", *[vote.alias(name) for name, vote in rules.items()]))
-    patterns = rows.groupBy(*rules).count().collect()  # at most 3 to the number of rules
-    quality = posterior(*estimate_accuracies([({r: p[r] for r in rules}, p["count"]) for p in patterns]))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    # The base checks remove the others anyway, and would be all that a bad document is taken for.
+    patterns = rows.where(~failed).groupBy(*rules).count().collect()  # at most 3 to the number of rules
+    quality = posterior(*estimate_accuracies([({r: p[r] for r in rules}, p["count"]) for p in patterns]))
     rows = rows.select("*", failed.alias("base_failed"), quality.alias("quality")).drop(*rules)
     return rows.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= least))
 

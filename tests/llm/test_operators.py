@@ -302,3 +302,11 @@ def test_lines_with_one_word_changed_are_found(spark):
     same = sum(linededup.alike(a, b, 0.8) for (_, a), (_, b) in zip(rows[::2], rows[1::2], strict=True))
     gone = [r.doc_id for r in got if r.removed_lines]
     assert all(i % 2 for i in gone) and same > 300 and len(gone) >= 0.98 * same
+
+
+def test_symbol_ridden_texts_are_rejected(spark):
+    # Invented texts: most are prose, some have symbols on or between their words, some are too short.
+    rows = [(k, prose(k, 120)) for k in range(300)] + [(k, prose(k, 9)) for k in range(300, 330)]
+    rows += [(k, prose(k, 120).replace(" ", mark)) for k, mark in enumerate(["%%% ", "### ", " | "] * 10, start=400)]
+    kept = {r.doc_id for r in quality.quality_filter(spark.createDataFrame(rows, "doc_id bigint, text string")).collect() if r.kept}
+    assert kept == set(range(300))
