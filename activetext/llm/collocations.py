@@ -5,9 +5,11 @@ text; a shorter one is filled up with padding.  Only these windows are counted.
 shorter phrase occurs is the sum over the windows that begin with it, which a ROLLUP over the
 window's columns gives for all lengths at once.
 
-Most windows occur once or twice, and would fill the shuffle for nothing.  So neighbouring words
-are counted first, in a fixed number of buckets: two words whose bucket stays below the least
-count are in no phrase that is wanted, and a window ends between them.
+Most windows occur once or twice, and would fill the shuffle for nothing.  So it is found out
+first where they may end early: pairs of neighbouring words are counted by their hashes, then
+triples of frequent pairs.  The frequent ones are marked in small bit tables; a run without a mark
+is in no phrase that is wanted, and a window ends before its last word.  A run that shares a mark
+by chance only makes a window longer, not a count wrong.
 """
 
 from __future__ import annotations
@@ -25,8 +27,12 @@ from activetext.llm.stored import StoredTables
 LONGEST = 4
 NO_LANGUAGE = "und"
 WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
-BUCKET_BITS = 24
-SLICE_CHARS = 8_000_000
+#: Bits of a table per frequent run, and bits in all (32 MB).
+BITS_PER_RUN = 32
+MOST_BITS = 1 << 28
+#: Parts that a language's phrases are ranked in first.
+RANK_PARTS = 64
+SLICE_CHARS = 1_000_000
 #: A byte that UTF-8 never uses stands for the end of a piece.
 BREAK = b"\xff"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 10)
@@ -43,58 +49,69 @@ def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, np.ndarray,
                 yield lang, *pd.factorize(np.array(words, object))
 
 
-def _pair_buckets(lang: str, codes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """The bucket of every word with the next one."""
+def _known_runs(
+    lang: str, codes: np.ndarray, vocabulary: np.ndarray, marks: list[np.ndarray]
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """Which runs of two words, three and so on, by their first words, may be frequent; and hashes of the last.
+
+    The runs lie in one piece, and their shorter runs are all marked; the last are one word
+    longer than those that ``marks`` has tables for.
+    """
     seed = xxh64_intdigest(lang.encode("utf-8", "surrogatepass")) & 0xFFFFFFFF
     word = np.array([xxh64_intdigest(w, seed) for w in vocabulary], np.uint64)[codes]
-    pair = (word[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ word[1:]) * np.uint64(0xD6E8FEB86659FD93)
-    return (pair >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
-
-
-def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of neighbouring words per bucket."""
-    total = np.zeros(1 << BUCKET_BITS, np.int32)
+    run, may, found = word, codes > 0, []
+    for table in [*marks, None]:
+        may = may[:-1] & may[1:]
+        run = (run[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ word[1 - len(run) :]) * np.uint64(0xD6E8FEB86659FD93)
+        run ^= run >> np.uint64(32)
+        if table is not None:
+            bit = run.view(np.int64) & (len(table) * 8 - 1)
+            may &= (table[bit >> 3] >> (bit & 7) & 1).astype(bool)
+        found.append(may)
+    return found, run.view(np.int64)
+
+
+def _count_runs(batches: Iterator[pd.DataFrame], marks: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+    """Hashes of the runs one word longer than the marked ones, with their counts."""
     for lang, codes, vocabulary in _slices(batches):
-        within = (codes[:-1] > 0) & (codes[1:] > 0)
-        bucket, n = np.unique(_pair_buckets(lang, codes, vocabulary)[within], return_counts=True)
-        total[bucket] += n.astype(np.int32)
-    used = np.flatnonzero(total)
-    for k in range(0, len(used), 1_000_000):
-        part = used[k : k + 1_000_000]
-        yield pd.DataFrame({"bucket": part.astype(np.int32), "n": total[part]})
+        found, run = _known_runs(lang, codes, vocabulary, marks)
+        run, n = np.unique(run[found[-1]], return_counts=True)
+        yield pd.DataFrame({"run": run, "n": n.astype(np.int32)})
 
 
-def _count_windows(batches: Iterator[pd.DataFrame], frequent: np.ndarray) -> Iterator[pd.DataFrame]:
-    """Longest windows with their counts; a window goes on while neighbours are in a frequent bucket."""
+def _count_windows(batches: Iterator[pd.DataFrame], marks: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+    """The longest windows that may be frequent, with their counts."""
     for lang, codes, vocabulary in _slices(batches):
-        bucket = _pair_buckets(lang, codes, vocabulary)
-        goes_on = (codes[:-1] > 0) & (codes[1:] > 0) & (frequent[bucket >> 3] >> (bucket & 7) & 1 > 0)
         n = len(codes) - LONGEST
-        lead, inside = {"w1": codes[:n]}, np.ones(n, bool)
-        for k in range(1, LONGEST):
-            inside = inside & goes_on[k - 1 : k - 1 + n]
-            lead[WORDS[k]] = np.where(inside, codes[k : k + n], 0)
+        found, _ = _known_runs(lang, codes, vocabulary, marks)
+        lead = {w: np.where(may[:n], codes[k : k + n], 0) for k, (w, may) in enumerate(zip(WORDS, [codes > 0, *found], strict=True))}
         windows = pd.DataFrame(lead)
         windows = windows[windows["w1"] > 0].groupby(WORDS, sort=False).size().reset_index(name="n")
         text = np.array(["", *[w.decode("utf-8", "surrogatepass") for w in vocabulary[1:]]], object)
         yield windows.assign(lang=lang, **{w: text[windows[w]] for w in WORDS})[["lang", *WORDS, "n"]]
 
 
-def frequent_buckets(texts: DataFrame, least: int) -> np.ndarray:
-    """One bit per bucket, set where pairs of neighbouring words occur ``least`` times or more; 2 MB at any size."""
-    counts = texts.mapInPandas(_count_pairs, "bucket int, n int").groupBy("bucket").agg(F.sum("n").alias("n"))
-    octets = counts.where(F.col("n") >= least).groupBy(F.shiftright("bucket", 6).alias("at"))
-    bits = octets.agg(F.bit_or(F.expr("shiftleft(1L, bucket & 63)")).alias("bits")).toPandas()
-    out = np.zeros(1 << BUCKET_BITS - 6, np.int64)
-    out[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
-    return out.astype("<i8").view(np.uint8)
+def frequent_runs(texts: DataFrame, tables: StoredTables, least: int) -> list[np.ndarray]:
+    """A bit table for runs of two words and one for three, with marks for all that occur ``least`` times or more."""
+    marks: list[np.ndarray] = []
+    for _ in range(2, LONGEST):
+        known = texts.sparkSession.sparkContext.broadcast(marks)
+        runs = texts.mapInPandas(lambda batches, known=known: _count_runs(batches, known.value), "run bigint, n int")
+        runs = tables.put(runs.groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("run"))
+        size = min(MOST_BITS, 1 << (runs.count() * BITS_PER_RUN + 64).bit_length())
+        bits = runs.selectExpr(f"run & {size - 1}L as bit").groupBy(F.expr("cast(bit >> 6 as int)").alias("at"))
+        bits = bits.agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toPandas()
+        table = np.zeros(size // 64, "<i8")
+        table[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
+        marks = [*marks, table.view(np.uint8)]
+    return marks
 
 
 def phrase_counts(texts: DataFrame, tables: StoredTables, least: int) -> tuple[DataFrame, DataFrame]:
     """Phrases (lang, words, a) of up to four words that occur ``least`` times, and all words (lang, n)."""
-    frequent = texts.sparkSession.sparkContext.broadcast(frequent_buckets(texts, least))
+    marks = texts.sparkSession.sparkContext.broadcast(frequent_runs(texts, tables, least))
     schema = ", ".join(["lang string", *[f"{w} string" for w in WORDS], "n bigint"])
-    windows = texts.mapInPandas(lambda batches: _count_windows(batches, frequent.value), schema)
+    windows = texts.mapInPandas(lambda batches: _count_windows(batches, marks.value), schema)
     windows = windows.groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
     sums = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("a"))
     # What is rolled up is null, padding is empty: a phrase's own row has nothing but words.
@@ -149,8 +166,10 @@ def collocations(
     share = F.expr(f"cast(longer as decimal(20, 0)) * 100BD >= cast(a as decimal(20, 0)) * {absorbed}BD")
     scored = scored.where(~F.coalesce(share, F.lit(False))).withColumn("phrase", F.array_join("words", " "))
 
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    best = scored.withColumn("part", F.pmod(F.hash("phrase"), F.lit(RANK_PARTS)))
+    for group in (["lang", "part"], ["lang"]):  # the best of every part first, so that no task ranks a whole language
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return best.join(totals, "lang").select("lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score")
 
 
