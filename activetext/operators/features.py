@@ -85,7 +85,9 @@ def fit_features(df: DataFrame, **kwargs) -> PipelineModel:
 
 
 def featurize(model: PipelineModel, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Apply a fitted feature model; helper columns are dropped."""
+    """Apply a fitted feature model; helper columns are dropped.  Rows that have features keep them."""
+    if model.stages[-1].getOutputCol() in df.columns:
+        return df
     out = model.transform(df)
     return out.drop(*[c for c in ("text_clean", "tokens", "filtered", "tf") if c not in keep])
 

@@ -11,12 +11,12 @@ Everything built on it (first N by id, exact-size random samples, stratified
 splits) is exact at any size; only the per-partition counts and the per-class
 counts of a stratified split are collected.
 
-``take_first`` returns only the first n rows: for n up to ``TOP_N_LIMIT`` it
-uses Spark's top-k operator (each task keeps n rows), above that the ranking.
-The top-k operator merges n rows from every input partition in one task, so
-when that merge would pass ``FAN_IN_ROWS`` the rows that cannot be among the
-first n are dropped first by a cutoff on the leading order column (one
-approximate-quantile pass, then checked), or the ranking is used.
+``take_first`` returns only the first n rows: Spark's top-k for n up to
+``TOP_N_LIMIT``, above that the ranking.
+
+Random choices follow a hash of the seed and the row's values.  Equal rows are
+counted and their copies numbered, and the number is hashed too, so each copy
+is drawn on its own and yet the same seed gives the same rows on any cluster.
 """
 
 from __future__ import annotations
@@ -31,10 +31,6 @@ from pyspark.sql.types import AtomicType
 from activetext.session import shared_dir
 
 TOP_N_LIMIT = 100_000
-# Rows one task may merge in a top-k: n rows per input partition.
-FAN_IN_ROWS = 5_000_000
-# Rank error of the cutoff quantile is at most rows / CUTOFF_ACCURACY.
-CUTOFF_ACCURACY = 10_000
 RANK = "_rank"
 _PID = "_pid"
 _POS = "_pos"
@@ -85,86 +81,46 @@ def rank_rows(
     return positioned.withColumn(rank_col, rank).drop(_PID, _POS)
 
 
-def take_first(
-    df: DataFrame,
-    n: int,
-    order: Sequence[Column | str],
-    limit_threshold: int = TOP_N_LIMIT,
-    lead: tuple[str, bool] | None = None,
-    total: int | None = None,
-    fan_in_rows: int = FAN_IN_ROWS,
-) -> DataFrame:
-    """The first n rows in ``order`` (all rows when fewer).
-
-    ``lead`` = (column, descending) names the numeric column ``order`` starts
-    with (ascending puts nulls first, descending last, as Spark does); with
-    it, a top-k whose merge would be too wide is narrowed by a cutoff on that
-    column.  ``total`` is the row count when the caller knows it.
-    """
+def take_first(df: DataFrame, n: int, order: Sequence[Column | str], limit_threshold: int = TOP_N_LIMIT) -> DataFrame:
+    """The first n rows in ``order`` (all rows when fewer)."""
     if n > limit_threshold:
-        return _take_by_rank(df, n, order)
-    if n * df.rdd.getNumPartitions() <= fan_in_rows:
-        return df.orderBy(*order).limit(n)
-    if lead is not None:
-        chosen = _take_above_cutoff(df, n, order, *lead, total=total)
-        if chosen is not None:
-            return chosen
-    return _take_by_rank(df, n, order)
-
-
-def _take_by_rank(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
-    return rank_rows(df, order).filter(F.col(RANK) <= n).drop(RANK)
-
-
-def _take_above_cutoff(
-    df: DataFrame, n: int, order: Sequence[Column | str], column: str, descending: bool,
-    total: int | None = None,
-) -> DataFrame | None:
-    """The first n rows, found among the rows on the near side of a cutoff.
-
-    The cutoff is a value of ``column`` at quantile (n + slack) / total from
-    the front, slack = the sketch's rank error, so at least n rows reach it;
-    every row beyond it comes later in ``order`` than all rows before it.
-    The n rows are checkpointed and counted: fewer than n means the cutoff
-    fell short (nulls, a loose sketch), and None tells the caller to rank.
-    """
-    total = df.count() if total is None else total
-    if total <= n:
-        return df.orderBy(*order).limit(n)
-    slack = math.ceil(total / CUTOFF_ACCURACY) + 1
-    share = min(1.0, (n + slack) / total)
-    q = 1.0 - share if descending else share
-    cut = df.agg(F.percentile_approx(F.col(column), q, CUTOFF_ACCURACY).alias("c")).first()["c"]
-    if cut is None:
-        return None
-    c = F.col(column)
-    near = c >= F.lit(cut) if descending else (c <= F.lit(cut)) | c.isNull()
-    shared_dir(df.sparkSession)
-    chosen = df.filter(near).orderBy(*order).limit(n).checkpoint(eager=True)
-    return chosen if chosen.count() == n else None
-
-
-def random_key(df: DataFrame, seed: int) -> Column:
-    """Random sort key of a row, the same on any cluster: a hash of seed and values.
-
-    Copies of a row share their key, so they stand together in the order; which of
-    them comes first makes no difference to any result.  Arrays and vectors are left
-    out, as they are made from the other columns.
-    """
-    plain = [f.name for f in df.schema.fields if isinstance(f.dataType, AtomicType)]
-    return F.xxhash64(F.lit(seed), *[x for c in plain for x in (F.col(c), F.col(c).isNull())])
+        return rank_rows(df, order).filter(F.col(RANK) <= n).drop(RANK)
+    return df.orderBy(*order).limit(n)
+
+
+def _plain_columns(df: DataFrame) -> list[str]:
+    """Columns of simple types; arrays and vectors are made from them and tell no rows apart."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, AtomicType)]
+
+
+def _row_hash(df: DataFrame, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), *[x for c in _plain_columns(df) for x in (F.col(c), F.col(c).isNull())])
+
+
+def with_random_key(df: DataFrame, seed: int, key: str = "_r") -> DataFrame:
+    """``df`` with a random sort key, the same for any layout of the rows, and different for copies of a row."""
+    plain = _plain_columns(df)
+    others = [F.first(c).alias(c) for c in df.columns if c not in plain]
+    counted = df.groupBy(*plain).agg(F.count("*").alias("_copies"), *others)
+    numbered = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies")))
+    return numbered.withColumn(key, F.xxhash64(_row_hash(df, seed), "_copy")).select(*df.columns, key)
 
 
 def sample_exact(df: DataFrame, n: int, seed: int, total: int | None = None) -> DataFrame:
     """Exactly n rows drawn uniformly without replacement.
 
-    Fails when n exceeds the number of rows.  Repeated rows are separate rows.
+    Fails when n exceeds the number of rows.  Repeated rows are separate rows.  Only two
+    hashes of each row are shuffled to draw the sample; its rows are then read in one more pass.
     """
     total = df.count() if total is None else total
     if n > total:
         raise ValueError(f"cannot sample {n} rows from {total}")
-    keyed = df.withColumn("_r", random_key(df, seed))
-    return take_first(keyed, n, [F.col("_r")], lead=("_r", False), total=total).drop("_r")
+    ids = ["_h1", "_h2"]
+    hashed = df.withColumns({h: _row_hash(df, seed + k) for k, h in enumerate(ids)})
+    drawn = take_first(with_random_key(hashed.select(*ids), seed), n, ["_r", *ids])
+    drawn = drawn.groupBy(*ids).agg(F.count("*").alias("_drawn"))
+    rows = hashed.join(drawn, ids).dropDuplicates(ids)
+    return rows.withColumn("_drawn", F.explode(F.sequence(F.lit(1).cast("bigint"), "_drawn"))).select(*df.columns)
 
 
 def allocate(counts: dict, fraction: float, total: int | None = None) -> dict:
@@ -191,8 +147,7 @@ def allocate(counts: dict, fraction: float, total: int | None = None) -> dict:
 
 def stratified_ranks(df: DataFrame, by: str, seed: int) -> tuple[DataFrame, dict]:
     """Random rank of each row within its class, plus the class sizes."""
-    keyed = df.withColumn("_r", random_key(df, seed))
-    ranked = rank_rows(keyed, [F.col(by).asc_nulls_last(), F.col("_r")])
+    ranked = rank_rows(with_random_key(df, seed), [F.col(by).asc_nulls_last(), F.col("_r")])
     sizes = {r[by]: r["count"] for r in ranked.groupBy(by).count().collect()}
     starts, running = {}, 0
     for cls in sorted(sizes, key=lambda c: (c is None, c)):

@@ -61,8 +61,7 @@ def select_top_uncertain(
     """The k = min(amount, pool rows) rows of greatest uncertainty."""
     n = scored.count() if pool_rows is None else pool_rows
     k = query_size(amount, n)
-    rounded = scored.withColumn("_u", F.round(u, 9))
-    return take_first(rounded, k, uncertainty_order("_u", key, tiebreak), lead=("_u", True), total=n).drop("_u")
+    return take_first(scored, k, uncertainty_order(u, key, tiebreak))
 
 
 def flag_top_uncertain(
@@ -82,7 +81,7 @@ def flag_top_uncertain(
         ranked = rank_rows(scored, order)
         return ranked.withColumn("query", F.col(RANK) <= k).drop(RANK)
     narrow = scored.select(F.round(u, 9).alias(u), key, row_id)
-    chosen = take_first(narrow, k, order, lead=(u, True), total=n)
+    chosen = take_first(narrow, k, order)
     marked = chosen.select(row_id, F.lit(True).alias("query"))
     return scored.join(F.broadcast(marked), row_id, "left").withColumn(
         "query", F.coalesce(F.col("query"), F.lit(False))

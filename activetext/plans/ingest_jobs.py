@@ -99,16 +99,23 @@ def bulk_load_pool(spark: SparkSession, folder: str, table_root: str | None = No
     return table.read()
 
 
-def split_dataset(spark: SparkSession, folder: str, init_size: int = 10_000,
-                  test_size: int = 10_000, pool_size: int = 100_000, seed: int = 42,
+def split_dataset(spark: SparkSession, folder: str, init_size: int | None = None,
+                  test_size: int | None = None, pool_size: int | None = None, seed: int = 42,
                   out_dir: str | None = None) -> DataFrame:
     """Initial set (first by id), test and pool (random) and the label lookup.
 
+    Sizes left out are a twelfth of the posts for the initial and the test set, and ten times
+    that for the pool: 10,000, 10,000 and 100,000 of 120,000 posts.
+
     Fails before writing anything when the rows after the initial set are
     fewer than test_size + pool_size.  Writes the three sets and the lookup
     as CSV with header and a count per label for each set.
     """
     posts = tables.posts(spark, folder)
+    share = posts.count() // 12
+    init_size = share if init_size is None else init_size
+    test_size = share if test_size is None else test_size
+    pool_size = 10 * share if pool_size is None else pool_size
     by_id = ordering.rank_rows(posts, [F.col("id")])
     init = by_id.filter(F.col(ordering.RANK) <= init_size).drop(ordering.RANK)
     rest = by_id.filter(F.col(ordering.RANK) > init_size).drop(ordering.RANK)
@@ -117,7 +124,7 @@ def split_dataset(spark: SparkSession, folder: str, init_size: int = 10_000,
         raise ValueError(
             f"{n_rest} rows after the initial set; test and pool need {test_size + pool_size}"
         )
-    drawn = ordering.rank_rows(rest.withColumn("_r", ordering.random_key(rest, seed)), [F.col("_r")])
+    drawn = ordering.rank_rows(ordering.with_random_key(rest, seed), ["_r"])
     rank = F.col(ordering.RANK)
     chosen = drawn.filter(rank <= test_size + pool_size).select(
         F.when(rank <= test_size, "test").otherwise("pool").alias("split"), *POST_COLUMNS

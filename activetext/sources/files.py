@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -51,6 +52,16 @@ def read_table(
     return reader.load(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written yet."""
+    try:
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write rows as comma-separated text with a header, no row-number column."""
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)

@@ -14,14 +14,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from activetext.sources.schemas import POST_COLUMNS
+from activetext.sources.files import read_if_present
+from activetext.sources.schemas import POST_COLUMNS, RECORD_SCHEMA
 
+#: With it, an object that repeats a field name is read, and the last value counts.
+REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 RECORD_KEY = ("msg_partition", "msg_offset")
 REASON_NULL_VALUE = "null_value"
 REASON_NOT_JSON = "not_json"
 REASON_BAD_ID = "bad_id"
-END_MARK = "end of message"
 
 
 def posts_to_messages(posts: DataFrame) -> DataFrame:
@@ -39,14 +41,18 @@ def send_messages(messages: DataFrame, path: str | None = None, fmt: str = "parq
     """Append ``messages`` (column ``value``) to a topic; all are stored when the call returns.
 
     ``fmt="kafka"`` sends to a broker named in ``options``.  A file format adds record files
-    to the folder ``path``: each writing task is a topic partition, and offsets grow in it.
+    to the folder ``path``: each writing task is a topic partition, and offsets grow in it,
+    also from one send to the next.  One sender at a time.
     """
     if fmt == "kafka":
         messages.select("value").write.format("kafka").option("topic", topic).options(**(options or {})).save()
         return
+    sent = read_if_present(messages.sparkSession, path, RECORD_SCHEMA) if fmt == "parquet" else None
+    last = sent.agg(F.max("msg_offset")).first()[0] if sent is not None else None
+    first = 0 if last is None else last + 1
     row = F.monotonically_increasing_id()  # the task's number in the upper 31 bits, the row's in the lower 33
     messages.select(
-        row.bitwiseAND(F.lit((1 << 33) - 1)).alias("msg_offset"), F.shiftright(row, 33).cast("int").alias("msg_partition"),
+        (row.bitwiseAND(F.lit((1 << 33) - 1)) + first).alias("msg_offset"), F.shiftright(row, 33).cast("int").alias("msg_partition"),
         F.lit(topic).alias("topic"), F.current_timestamp().alias("received_at"), "value",
     ).write.mode("append").format(fmt).options(**(options or {})).save(path)
 
@@ -72,10 +78,10 @@ def _decoded_fields(v: Column) -> dict[str, Column]:
 def with_decoded(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``reason`` (null for a valid record) and the decoded post fields."""
     value = F.col(value_col)
-    # The JSON reader ignores what follows a complete value, so the value is read as the
-    # first element of a list that must end with a mark: whatever follows it breaks that.
-    listed = F.col("_listed")
-    whole = (F.try_variant_get(listed, "$[1]", "string") == END_MARK) & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    # The JSON reader ignores what follows a complete value, so the value is read as the first of
+    # two elements of a list.  The second is the value's own digest, which no value can contain.
+    listed, mark = F.col("_listed"), F.sha2(value, 256)
+    whole = F.try_variant_get(listed, "$[1]", "string") == mark
     parsed = F.col("_json")
     is_object = F.coalesce(whole & F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
     id_ok = F.coalesce(_kind(parsed, "id").isin(*INTEGER_KINDS), F.lit(False))
@@ -85,7 +91,8 @@ def with_decoded(records: DataFrame, value_col: str = "value") -> DataFrame:
         .when(~id_ok, F.lit(REASON_BAD_ID))
     )
     fields = _decoded_fields(parsed)
-    text = F.concat(F.lit("["), value, F.lit(f',"{END_MARK}"]'))
+    text = F.concat(F.lit("["), value, F.lit(',"'), mark, F.lit('"]'))
+    records.sparkSession.conf.set(REPEATED_NAMES, "true")
     read = records.withColumn("_listed", F.try_parse_json(text))
     return read.withColumn("_json", F.try_variant_get("_listed", "$[0]", "variant")).select(
         *records.columns,
@@ -117,14 +124,3 @@ def dedup_records(records: DataFrame) -> DataFrame:
     runs map-side first, so a hot partition never lands whole in one task.
     """
     return records.dropDuplicates(list(RECORD_KEY))
-
-
-def latest_valid_per_id(decoded: DataFrame) -> DataFrame:
-    """The winning message per id: greatest (received_at, partition, offset)."""
-    order = F.struct("received_at", "msg_partition", "msg_offset")
-    payload = F.struct(*[c for c in POST_COLUMNS if c != "id"])
-    return decoded.groupBy("id").agg(
-        F.max_by(F.struct(order.alias("o"), payload.alias("p")), order).alias("w")
-    ).select("id", "w.p.*", F.col("w.o.received_at").alias("received_at"),
-             F.col("w.o.msg_partition").alias("msg_partition"),
-             F.col("w.o.msg_offset").alias("msg_offset"))

@@ -29,49 +29,6 @@ def test_take_first_both_strategies_agree(spark):
     assert sorted(r.v for r in small) == sorted(r.v for r in ranked) == sorted(r.v for r in df.collect())[:100]
 
 
-def _python_order(rows, descending):
-    # Spark's order: ascending puts nulls first and NaN last; descending the reverse.
-    def key(r):
-        v, i = r
-        if v is None:
-            rank = (0, 0.0) if not descending else (2, 0.0)
-        elif math.isnan(v):
-            rank = (2, 0.0) if not descending else (0, 0.0)
-        else:
-            rank = (1, -v if descending else v)
-        return (rank, i)
-    return sorted(rows, key=key)
-
-
-@pytest.mark.parametrize("descending", [True, False])
-@pytest.mark.parametrize("n", [1, 40, 300, 1999])
-def test_take_first_cutoff_path_is_exact(spark, descending, n):
-    # Made-up values: heavy ties, nulls and NaN, over many partitions, with the
-    # merge budget set to 1 row so every call takes the cutoff path.
-    rows = []
-    for i in range(2000):
-        if i % 50 == 3:
-            v = None
-        elif i % 97 == 5:
-            v = float("nan")
-        else:
-            v = float((i * 37) % 23) / 4.0
-        rows.append((v, i))
-    df = spark.createDataFrame(rows, "v double, i bigint").repartition(16)
-    lead = F.col("v").desc() if descending else F.col("v").asc()
-    got = ordering.take_first(df, n, [lead, F.col("i").asc()], lead=("v", descending),
-                              fan_in_rows=1).collect()
-    want = _python_order(rows, descending)[:n]
-    assert sorted(r.i for r in got) == sorted(i for _, i in want)
-
-
-def test_take_first_wide_merge_without_lead_ranks(spark):
-    df = spark.range(0, 1500).select(((F.col("id") * 7919) % 1499).alias("v"), "id").repartition(9)
-    got = ordering.take_first(df, 120, [F.col("v"), F.col("id")], fan_in_rows=1).collect()
-    want = sorted((r.v, r.id) for r in df.collect())[:120]
-    assert sorted((r.v, r.id) for r in got) == want
-
-
 def test_init_rest_split(spark, sf01):
     out = relational_jobs.init_rest_split(spark, sf01, n=1000).collect()
     init = [r.id for r in out if r.split == "init"]
@@ -135,3 +92,12 @@ def test_first_n_flag_with_ties_and_nulls(spark):
         chosen = sorted((r.k is not None, r.k or 0) for r in rows if r.split == "in")
         assert chosen == [(k is not None, k or 0) for k in keys[:n]]
     assert {r.split for r in ordering.first_n_flag(df.limit(0), 3, "k", "in", "out").collect()} == set()
+
+
+def test_copies_are_drawn_on_their_own(spark):
+    # Made-up table in which every row occurs twenty times.
+    df = spark.range(0, 2000).select((F.col("id") % 100).cast("int").alias("v"), F.lit(1).alias("target"))
+    drawn = Counter(r.v for r in ordering.sample_exact(df, 1000, 3).collect())
+    assert sum(drawn.values()) == 1000 and all(0 < k < 20 for k in drawn.values())
+    part = Counter((r.v, r.part) for r in ordering.stratified_split(df, fraction=0.5).collect())
+    assert all(0 < part[v, "train"] < 20 and part[v, "train"] + part[v, "validation"] == 20 for v in range(100))

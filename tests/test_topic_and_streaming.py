@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from activetext.operators import relational
 from activetext.operators.keyed import KeyedDocuments
 from activetext.plans import ingest_jobs, tables
@@ -97,16 +99,18 @@ def test_stream_upsert_equals_batch(spark):
     ingest.start_keyed_upsert(stream, os.path.join(base, "posts"), os.path.join(base, "bad"),
                               os.path.join(base, "ck")).awaitTermination()
     streamed = ingest.keyed_post_documents(spark, os.path.join(base, "posts")).read()
-    batch = topic.latest_valid_per_id(topic.decode_records(topic.dedup_records(records_df(spark))))
-    cols = ["id", "target", "text"]
-    assert sorted(streamed.select(*cols).collect()) == sorted(batch.select(*cols).collect())
+    latest = {}
+    for r in topic.decode_records(records_df(spark)).collect():
+        latest[r.id] = max(latest.get(r.id, (T0.replace(year=1),)), (r.received_at, r.msg_partition, r.msg_offset, r.target, r.text))
+    assert {r.id: (r.target, r.text) for r in streamed.collect()} == {k: v[3:] for k, v in latest.items()}
 
 
 def test_only_one_whole_object_is_a_message(spark):
     # Made-up values with something behind or around the object.
-    values = ['{"id": 1} tail', '{"id": 2}{"id": 3}', '{"id": 4}]', '{"id": 5}}', '{"id": 6}, {"id": 7}', '[{"id": 8}]', ' {"id": 9} ']
+    values = ['{"id": 1} tail', '{"id": 2}{"id": 3}', '{"id": 4}]', '{"id": 5}}', '{"id": 6}, {"id": 7}', '[{"id": 8}]', ' {"id": 9} ',
+              '{"id": 10},"end of message"] x', '{"id": 12, "id": 11}', '{"id": 1}, "a"]']
     df = records_df(spark, [(k, 0, "t", T0, v) for k, v in enumerate(values)])
-    assert [r.id for r in topic.decode_records(df).collect()] == [9]
+    assert [r.id for r in topic.decode_records(df).collect()] == [9, 11]
 
 
 def test_new_checkpoint_on_an_existing_table(spark):
@@ -135,6 +139,18 @@ def test_posts_sent_through_a_topic(spark, data_root):
     assert {r[1] for r in again} == {r[1] for r in first} and len(again) == len(first) and set(again) <= set(posts)
 
 
+def test_two_sends_before_one_read_lose_nothing(spark):
+    root = tempfile.mkdtemp(prefix="sends-")
+    posts = spark.range(200).select(F.lit(4).alias("target"), "id", F.lit("t").alias("text")).repartition(3)
+    for half in (posts.where("id < 100"), posts.where("id >= 100")):
+        topic.send_messages(topic.posts_to_messages(half), f"{root}/messages")
+    for start, read in ((ingest.start_decoded_append, ingest.read_decoded),
+                        (ingest.start_keyed_upsert, lambda s, p: ingest.keyed_post_documents(s, p).read())):
+        out = f"{root}/{start.__name__}"
+        start(ingest.read_topic_stream(spark, f"{root}/messages"), f"{out}/posts", f"{out}/bad", f"{out}/ck").awaitTermination()
+        assert sorted(r.id for r in read(spark, f"{out}/posts").collect()) == list(range(200))
+
+
 def test_hour_of_a_post(spark):
     dates = {  # made-up dates, right and wrong
         "Mon Apr 06 22:19:45 PDT 2009": "2009-04-07 05:00:00", "Tue Jun 30 00:00:00 PDT 2009": "2009-06-30 07:00:00",
