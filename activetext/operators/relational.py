@@ -7,7 +7,7 @@ skewed partitions), and aggregates combine map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from activetext.sources.schemas import LABEL_COLUMNS, POST_COLUMNS
@@ -113,14 +113,13 @@ def label_counts(df: DataFrame, split: str = "split", label: str = "target") ->
     return df.groupBy(split, label).agg(F.count(F.lit(1)).alias("count"))
 
 
-def hourly_counts(posts: DataFrame) -> DataFrame:
-    """Posts per UTC hour of ``date`` and label.
+def post_hour(date: str) -> Column:
+    """The UTC hour of a post's date.
 
     A date reads like ``Mon Apr 06 22:19:45 PDT 2009``; one that is null, has another form
-    or names no real time counts under a null hour.
+    or names no real time has no hour.
     """
     form = r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) ([A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) PDT ([0-9]{4})\z"
-    written = F.when(F.col("date").rlike(form), F.regexp_replace("date", form, "$1 $2 -07:00"))
+    written = F.when(F.col(date).rlike(form), F.regexp_replace(date, form, "$1 $2 -07:00"))
     seconds = F.unix_seconds(F.try_to_timestamp(written, F.lit("MMM dd HH:mm:ss yyyy XXX")))
-    hour = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
-    return posts.groupBy(hour.alias("hour"), "target").agg(F.count("*").alias("posts"))
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))

@@ -7,18 +7,24 @@ read back.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activetext.operators import ordering, relational
+from activetext.operators import features as FT
+from activetext.operators import learn, ordering, relational
+from activetext.operators.active import initial_fit
+from activetext.operators.featurestore import TextFeatures
+from activetext.operators.keyed import KeyedDocuments
 from activetext.plans import tables
 from activetext.session import new_run_dir
 from activetext.sources import topic
-from activetext.sources.files import read_csv, write_csv
+from activetext.sources.files import read_csv, read_if_present, write_csv
 from activetext.sources.pool import parse_pool, rejected_pool_rows
 from activetext.sources.schemas import LABEL_COLUMNS, POST_COLUMNS, POST_SCHEMA
 from activetext.sources.versioned import VersionedTable
-from activetext.streaming import ingest
+from activetext.streaming import counts, ingest
+from activetext.streaming.classify import SCORED_COLUMNS, SentimentModel, start_classified_append
 
 
 def csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,8 +143,7 @@ def split_dataset(spark: SparkSession, folder: str, init_size: int | None = None
     for name in ("init", "test", "pool"):
         write_csv(result.filter(F.col("split") == name).select(*POST_COLUMNS), f"{root}/{name}")
     write_csv(result.select(*LABEL_COLUMNS), f"{root}/label")
-    counts = result.groupBy("split", "target").count()
-    counts.write.mode("overwrite").parquet(f"{root}/label_counts")
+    result.groupBy("split", "target").count().write.mode("overwrite").parquet(f"{root}/label_counts")
     return result
 
 
@@ -169,8 +174,64 @@ def stream_upsert_posts(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def stream_hourly_sentiment(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Posts per UTC hour and label, after all records have been streamed into the keyed post table.
+    """Posts per UTC hour and label, kept up to date as records arrive; late and edited posts are put right."""
+    root = out_dir or new_run_dir(spark, "hourly-sentiment")
+    records = ingest.read_topic_stream(spark, tables.records_glob(folder))
+    counts.start_hourly_counts(records, f"{root}/counts", f"{root}/_checkpoint").awaitTermination()
+    return counts.read_hourly_counts(spark, f"{root}/counts")
+
+
+def stream_classify_posts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Sentiment of every valid record of the topic, by a model trained on all labelled posts.
+
+    With the ``out_dir`` of an earlier run its saved model is used again, and the stream goes on
+    after the records that it has scored.
+    """
+    root = out_dir or new_run_dir(spark, "classified-posts")
+    if not SentimentModel.is_saved(spark, f"{root}/model"):
+        SentimentModel.fit(tables.posts(spark, folder)).save(f"{root}/model")
+    records = ingest.read_topic_stream(spark, tables.records_glob(folder))
+    start_classified_append(
+        records, f"{root}/model", f"{root}/posts", f"{root}/quarantine", f"{root}/_checkpoint"
+    ).awaitTermination()
+    return spark.read.parquet(f"{root}/posts").select(*SCORED_COLUMNS)
+
+
+def evaluate_on_ingested_posts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Train on labelled posts, test on the posts that the topic brought, and add the result to the metrics.
+
+    Posts of the topic are left out of training.  Returns the whole metrics table; a further run
+    with the same ``out_dir`` replaces its own row.
+    """
+    root = out_dir or new_run_dir(spark, "ingested-evaluation")
+    ingested = _upserted(spark, tables.records_glob(folder), root)
+    training = relational.posts_not_in_pool(tables.posts(spark, folder), ingested)
+    run = new_run_dir(spark, "ingested-evaluation-run")
+    training.write.parquet(f"{run}/training")
+    training = spark.read.parquet(f"{run}/training")
+
+    features = FT.fit_features(training)
+    classifier, _, _, n_training = initial_fit(FT.featurize(features, training))
+    SentimentModel(features, classifier).save(f"{run}/model")
+    test = FT.featurize(features, ingested.where("target in (0, 4)"))
+    row = learn.evaluate(classifier, test, n_training)
+
+    metrics = KeyedDocuments(spark, f"{root}/metrics", ["n_new_samples"], ["written_at"])
+    metrics.merge(tables.metric_writes(spark, folder))
+    metrics.merge(row.withColumn("written_at", F.current_timestamp()))
+    return metrics.read()
+
+
+def refresh_post_features(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Stored features of all texts of the pool (run 1) and of the topic's posts (run 2), each computed once.
 
-    Counting the current posts, not the messages, puts late and edited posts right.
+    With the ``out_dir`` of an earlier run its saved feature model and table are used again.
     """
-    return relational.hourly_counts(stream_upsert_posts(spark, folder, out_dir))
+    root = out_dir or new_run_dir(spark, "post-features")
+    if read_if_present(spark, f"{root}/complete") is None:
+        FT.fit_features(tables.posts(spark, folder)).save(f"{root}/model")
+        spark.range(1).write.parquet(f"{root}/complete")
+    store = TextFeatures(spark, f"{root}/features", PipelineModel.load(f"{root}/model"))
+    store.refresh(tables.raw_pool(spark, folder), 1)
+    store.refresh(_upserted(spark, tables.records_glob(folder), root), 2)
+    return store.read()

@@ -20,6 +20,7 @@ committed batch.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -103,9 +104,9 @@ def offset_ranges(rows: DataFrame) -> Column | None:
     return cond
 
 
-def append_new_records(batch: DataFrame, batch_id: int, table_root: str,
-                       quarantine_root: str, stream: str) -> None:
-    """Write one micro-batch: valid records once each, invalid ones aside.
+def append_new_records(batch: DataFrame, batch_id: int, table_root: str, quarantine_root: str, stream: str,
+                       finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Write one micro-batch: valid records once each, as ``finish`` turns them out, invalid ones aside.
 
     A record that an earlier batch or another stream has stored is skipped (left
     anti join on the record key, the stored keys cut to the batch's offset ranges
@@ -127,6 +128,8 @@ def append_new_records(batch: DataFrame, batch_id: int, table_root: str,
                 if in_range is not None:
                     stored = earlier.filter(in_range).select(*topic.RECORD_KEY)
                     rows = rows.join(stored, list(topic.RECORD_KEY), "left_anti")
+            if finish is not None and root == table_root:
+                rows = finish(rows)
             rows.write.mode("overwrite").parquet(f"{root}/stream={stream}/batch_id={batch_id}")
     finally:
         decoded.unpersist()
