@@ -310,3 +310,24 @@ def test_symbol_ridden_texts_are_rejected(spark):
     rows += [(k, prose(k, 120).replace(" ", mark)) for k, mark in enumerate(["%%% ", "### ", " | "] * 10, start=400)]
     kept = {r.doc_id for r in quality.quality_filter(spark.createDataFrame(rows, "doc_id bigint, text string")).collect() if r.kept}
     assert kept == set(range(300))
+
+
+def test_alike_lines_are_found_in_any_layout(spark):
+    # Invented lines, each followed by one with a word in six replaced or one letter in ten.
+    rng, lines = random.Random(8), []
+    for k in range(300):
+        words = prose(1000 + k, 30).split()
+        if k % 2:
+            words[k % 6 :: 6] = prose(5000 + k, len(words[k % 6 :: 6])).split()
+            changed = " ".join(words)
+        else:
+            changed = "".join(rng.choice("xyz") if c != " " and rng.random() < 0.1 else c for c in " ".join(words))
+        lines.append((prose(1000 + k, 30), changed))
+    alike = [k for k, pair in enumerate(lines) if linededup.alike(*pair, 0.8)]
+    docs = spark.createDataFrame([(2 * k + i, t) for k, pair in enumerate(lines) for i, t in enumerate(pair)], "doc_id bigint, text string")
+    removed = []
+    for parts in (1, 7):
+        rows = linededup.without_repeated_lines(docs.repartition(parts)).where("removed_lines = 1").collect()
+        removed.append({r.doc_id for r in rows})
+    assert removed[0] == removed[1] <= {2 * k + 1 for k in alike}
+    assert len(alike) > 200 and len(removed[0]) >= 0.9 * len(alike)
