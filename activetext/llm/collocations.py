@@ -22,14 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from activetext.llm.marks import mark_table, marked
 from activetext.llm.stored import StoredTables
 
 LONGEST = 4
 NO_LANGUAGE = "und"
 WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
-#: Bits of a table per frequent run, and bits in all (32 MB).
-BITS_PER_RUN = 32
-MOST_BITS = 1 << 28
 #: Parts that a language's phrases are ranked in first.
 RANK_PARTS = 64
 SLICE_CHARS = 1_000_000
@@ -65,8 +63,7 @@ def _known_runs(
         run = (run[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ word[1 - len(run) :]) * np.uint64(0xD6E8FEB86659FD93)
         run ^= run >> np.uint64(32)
         if table is not None:
-            bit = run.view(np.int64) & (len(table) * 8 - 1)
-            may &= (table[bit >> 3] >> (bit & 7) & 1).astype(bool)
+            may &= marked(table, run.view(np.int64))
         found.append(may)
     return found, run.view(np.int64)
 
@@ -98,12 +95,7 @@ def frequent_runs(texts: DataFrame, tables: StoredTables, least: int) -> list[np
         known = texts.sparkSession.sparkContext.broadcast(marks)
         runs = texts.mapInPandas(lambda batches, known=known: _count_runs(batches, known.value), "run bigint, n int")
         runs = tables.put(runs.groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("run"))
-        size = min(MOST_BITS, 1 << (runs.count() * BITS_PER_RUN + 64).bit_length())
-        bits = runs.selectExpr(f"run & {size - 1}L as bit").groupBy(F.expr("cast(bit >> 6 as int)").alias("at"))
-        bits = bits.agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toPandas()
-        table = np.zeros(size // 64, "<i8")
-        table[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
-        marks = [*marks, table.view(np.uint8)]
+        marks = [*marks, mark_table(runs)]
     return marks
 
 
