@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activetext.operators import keyed, ordering, relational, selection
+from activetext.operators import keyed, metrics, ordering, relational, selection
 from activetext.plans import tables
 from activetext.session import new_run_dir
 from activetext.sources.schemas import POST_COLUMNS
@@ -95,3 +95,7 @@ def pool_scores_table(spark: SparkSession, folder: str, out_dir: str | None = No
 def learning_curve(spark: SparkSession, folder: str, sizes: int = 11) -> DataFrame:
     return keyed.learning_curve(keyed.metric_documents(tables.metric_writes(spark, folder)), sizes)
 
+
+def evaluate_scoring_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy, log loss and ranking quality of each model version's pool scores, now that labels are known."""
+    return metrics.scoring_run_quality(tables.pool_scores(spark, folder), tables.labels(spark, folder))
