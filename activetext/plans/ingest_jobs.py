@@ -15,7 +15,9 @@ from activetext.operators import features as FT
 from activetext.operators import learn, ordering, relational
 from activetext.operators.active import initial_fit
 from activetext.operators.featurestore import TextFeatures
+from activetext.operators.hashtags import daily_hashtags
 from activetext.operators.keyed import KeyedDocuments
+from activetext.operators.refits import metrics_before_training, rate_labels
 from activetext.plans import tables
 from activetext.session import new_run_dir
 from activetext.sources import topic
@@ -235,3 +237,24 @@ def refresh_post_features(spark: SparkSession, folder: str, out_dir: str | None
     store.refresh(tables.raw_pool(spark, folder), 1)
     store.refresh(_upserted(spark, tables.records_glob(folder), root), 2)
     return store.read()
+
+
+def hashtag_daily_sentiment(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Hashtags of each day in the current posts of the topic: use, authors, mood, and use in the week before."""
+    return daily_hashtags(_upserted(spark, tables.records_glob(folder), out_dir or new_run_dir(spark, "hashtags")))
+
+
+def find_label_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """How believable each post's label is to a model of other posts; the least believable ones are worth a check.
+
+    Post ids hold the time in their high bits, so copies and neighbours of a post share its fold.
+    """
+    posts = tables.posts(spark, folder).where("target in (0, 4)")
+    fold = F.pmod(F.shiftright("id", 22), F.lit(10)).cast("int")
+    return rate_labels(posts.select("id", "target", "text", fold.alias("fold")))
+
+
+def retrain_weekly(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Each week's newly received posts, classified by a model of all posts received before that week."""
+    posts = stream_decode_posts(spark, folder, out_dir).where("target in (0, 4)")
+    return metrics_before_training(posts.withColumn("week", F.to_date(F.date_trunc("week", "received_at"))), "week")
