@@ -1,17 +1,18 @@
 """Licence statements in documents, by Dice coefficient over word bigrams.
 
-Two bigram sets can only reach a Dice coefficient t if their sizes differ by at most the
-factor (2 - t) / t, and they then share at least t / (2 - t) of either.  So a passage that
-matches a template holds one of the template's first bigrams in hash order; those make
-the candidates, size bounds prune them, and the coefficient decides.
+A statement is a run of as many words as the template has, anywhere in a text.  Two bigram
+sets can only reach a Dice coefficient t if they share at least t / (2 - t) of either, so such
+a run holds one of any few of the template's bigrams; those with the longest words, which
+texts rarely hold by chance, make the candidates.  Runs whose number of different bigrams is
+out of bounds are pruned, and the coefficient decides.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from activetext.llm.columns import plain_words, shingles
+from activetext.llm.columns import bind, plain_words
 
 #: Usual statements and notices of common licences.
 TEMPLATES = [
@@ -35,34 +36,83 @@ TEMPLATES = [
 ]
 
 
+def _bigrams(words: Column) -> Column:
+    """Hashes of all pairs of neighbouring words, in order and with repeats."""
+    return bind(words, lambda w: F.transform(
+        F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), lambda first, i: F.xxhash64(first, F.get(w, i + 1))
+    ))
+
+
+def _first_bigrams(words: Column, n: Column) -> Column:
+    """The hashes of ``n`` different pairs of neighbouring words, longest pairs first."""
+    pairs = F.transform(F.slice(words, 1, F.size(words) - 1), lambda first, i: F.struct(
+        -F.length(F.concat(first, F.get(words, i + 1))), F.xxhash64(first, F.get(words, i + 1)).alias("bigram")
+    ))
+    return F.slice(F.array_sort(F.array_distinct(pairs)), F.lit(1), n)["bigram"]
+
+
+def _closest(runs: DataFrame, among: list[str], longest: int) -> DataFrame:
+    """``runs`` without those that overlap a closer one; of equally close ones the longest, then the first, stays."""
+    length, rank = F.col("length"), F.struct(-F.col("dice"), -F.col("length"), "licence", "start")
+    near = Window.partitionBy(*among).orderBy("start").rangeBetween(-longest, longest)
+    rivals = F.collect_set(F.struct("start", "length", rank.alias("rank"))).over(near)
+    beaten = F.exists("rivals", lambda r: (
+        (r["rank"] < F.col("rank")) & (r["start"] <= F.col("start") + length) & (F.col("start") <= r["start"] + r["length"])
+    ))
+    return runs.select("*", rank.alias("rank"), rivals.alias("rivals")).where(~beaten).select(runs.columns)
+
+
 def licence_statements(docs: DataFrame, templates: DataFrame, dice: float = 0.8) -> DataFrame:
-    """Licences that ``docs`` (doc_id, text) state in a line or in a paragraph of several lines.
+    """Licences that ``docs`` (doc_id, text) state anywhere in their texts, also inside a line or over several.
 
-    ``templates`` has licence and text.  Returns one row per document and licence: doc_id,
-    licence, and dice, the highest coefficient of a passage with one of its templates; a
-    passage states the licence that it is closest to.  Null
-    and empty texts and passages or templates of fewer than two words match nothing; rows
-    without doc_id are left out, and repeated rows give one result row.
+    ``templates`` has licence and text; its bigrams pass through the driver, so it is a table of at
+    most some thousand statements.  Returns one row per document and licence: doc_id,
+    licence, and dice, the highest coefficient of a run of words with one of its templates.  Of
+    runs that overlap, only the closest one counts, for each template and then among templates.  Null and empty texts and texts or templates of fewer than two words match
+    nothing; rows without doc_id are left out, and repeated rows give one result row.
     """
     least = dice / (2 - dice)
-    known = templates.select("licence", F.array_sort(shingles(plain_words(F.col("text")), 2)).alias("template"))
-    known = known.where("size(template) > 0")
+    known = templates.select("licence", plain_words(F.col("text")).alias("words")).where("size(words) > 1")
+    known = known.select("licence", "words", F.array_distinct(_bigrams(F.col("words"))).alias("template"))
     shared = F.ceil(F.size("template") * least - 1e-9).cast("int")
-    first = F.slice("template", F.lit(1), F.size("template") - shared + 1)
-    longest = known.agg(F.max(F.size("template"))).first()[0] or 0
-    known = known.select("licence", "template", F.explode(first).alias("bigram"))
-
-    lines = F.split("text", "\n")
-    paragraphs = F.filter(F.split("text", r"\n[\x20\t\r]*\n"), lambda p: p.contains("\n"))
-    passages = docs.where("doc_id is not null").select("doc_id", F.explode(F.concat(lines, paragraphs)).alias("passage"))
-    passages = passages.select("doc_id", shingles(plain_words(F.col("passage")), 2).alias("p"))
-    passages = passages.where(F.size("p") <= longest / least)
-    met = passages.select("doc_id", "p", F.explode("p").alias("bigram")).join(F.broadcast(known), "bigram")
-    size, other = F.size("p"), F.size("template")
-    met = met.where((size >= other * least - 1e-9) & (size * least - 1e-9 <= other))
-    both = F.size(F.array_intersect("p", "template"))
-    met = met.select("doc_id", "p", "licence", (2 * both / (size + other)).alias("dice")).where(F.col("dice") >= dice)
-    met = met.groupBy("doc_id", F.xxhash64("p")).agg(F.max_by("licence", "dice").alias("licence"), F.max("dice").alias("dice"))
+    known = known.select(
+        "licence", "template", (F.size("words") - 1).alias("length"),
+        F.explode(_first_bigrams(F.col("words"), F.size("template") - shared + 1)).alias("bigram"),
+    )
+    known_bigrams = [r.bigram for r in known.select("bigram").distinct().collect()]
+    longest = known.agg(F.max("length")).first()[0] or 0
+
+    def shared_places(b: Column) -> Column:
+        """Where a text holds a template's bigram, with all that a run around it can hold."""
+        places = F.filter(F.transform(b, lambda h, at: F.struct(at.alias("at"), h.alias("bigram"))), lambda p: p["bigram"].isin(known_bigrams))
+        return bind(F.xxhash64(b), lambda text: F.transform(places, lambda p: F.struct(
+            text.alias("text"), F.size(b).alias("size"), p["at"].alias("at"), p["bigram"].alias("bigram"),
+            F.slice(b, F.greatest(p["at"] - longest + 1, F.lit(0)) + 1, F.lit(2 * longest)).alias("around"),
+        )))
+
+    texts = docs.where("doc_id is not null").select("doc_id", _bigrams(plain_words(F.col("text"))).alias("b"))
+    met = texts.select("doc_id", F.explode(bind(F.col("b"), shared_places)).alias("place")).select("doc_id", "place.*")
+    met = met.join(F.broadcast(known), "bigram")
+    other, length = F.size("template"), F.col("length")
+    left_out = F.greatest(F.col("at") - longest + 1, F.lit(0))  # bigrams of the text before ``around``
+
+    def closeness(start: Column) -> Column:
+        def of(run: Column) -> Column:
+            fits = (F.size(run) >= other * least - 1e-9) & (F.size(run) * least - 1e-9 <= other)
+            return F.when(fits, 2 * F.size(F.array_intersect(run, "template")) / (F.size(run) + other))
+
+        return bind(F.array_distinct(F.slice("around", start - left_out + 1, length)), of)
+
+    # All runs that hold the shared bigram; a text shorter than the template is one run.
+    first = F.greatest(F.col("at") - length + 1, F.lit(0))
+    last = F.greatest(F.least(F.col("at"), F.col("size") - length), first)
+    runs = F.transform(F.sequence(first, last), lambda s: F.struct(closeness(s).alias("dice"), (-s).alias("before")))
+    met = met.select("doc_id", "text", "licence", F.xxhash64("template").alias("near_to"), "length", F.array_max(runs).alias("run"))
+    met = met.where(F.col("run.dice") >= dice).select(
+        "doc_id", "text", "licence", "near_to", "length", (-F.col("run.before")).alias("start"), "run.dice"
+    ).distinct()
+
+    met = _closest(_closest(met, ["doc_id", "text", "near_to"], longest), ["doc_id", "text"], longest)
     return met.groupBy("doc_id", "licence").agg(F.max("dice").alias("dice"))
 
 

@@ -33,6 +33,9 @@ FOUND = re.compile(
     re.ASCII,
 )
 
+#: Calling codes: 1 and 7, those of two digits, and all others of three.
+COUNTRY_CODE = re.compile(r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|")
+
 
 def permuted(value: int, size: int, key: bytes, kind: str) -> int:
     """The image of ``value`` under a keyed permutation of range(size)."""
@@ -99,14 +102,16 @@ def _date(text: str, key: bytes) -> str | None:
         return None
     if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
         return None
-    new = day
-    while new is day or month_first and new.day <= 12:  # else it would read as another day, day first
-        day = new
-        new = permuted(new.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
-        new = date.fromordinal(new + FIRST_DAY)
+    new = day.toordinal() - FIRST_DAY
+    while True:
+        new = permuted(new, LAST_DAY - FIRST_DAY + 1, key, "date")
+        shown = date.fromordinal(new + FIRST_DAY)
+        # Days after the 12th stay so: written month first, others would read as another day.
+        if (shown.day > 12) == (day.day > 12):
+            break
     if month_first:
-        return f"{new:%m/%d}/{new.year}"
-    return f"{new:%Y-%m-%d}" if year_first else f"{new:%d}{text[2]}{new:%m}{text[2]}{new.year}"
+        return f"{shown:%m/%d}/{shown.year}"
+    return f"{shown:%Y-%m-%d}" if year_first else f"{shown:%d}{text[2]}{shown:%m}{text[2]}{shown.year}"
 
 
 def _ssn(text: str, key: bytes) -> str | None:
@@ -122,10 +127,10 @@ def _ssn(text: str, key: bytes) -> str | None:
 
 
 def _phone(text: str, key: bytes) -> str | None:
-    """The country code stays."""
+    """The country code stays; the other digits alone decide theirs, so all ways to write a number stay linked."""
     if not 8 <= len(re.sub(r"\D", "", text)) <= 15:
         return None
-    code = re.match(r"\+\d{1,3}(?=\D)|", text)[0]
+    code = COUNTRY_CODE.match(text)[0]
     return code + permuted_string(text[len(code) :], key, "phone")
 
 

@@ -248,7 +248,7 @@ def test_licence_statements(spark, empty):
     ]
     templates = spark.createDataFrame(licences.TEMPLATES, "licence string, text string")
     got = licences.licence_statements(spark.createDataFrame(rows, "doc_id bigint, text string"), templates).collect()
-    assert {(r.doc_id, r.licence, r.dice) for r in got} == {(2, "MIT", 1.0), (3, "GPL-3.0", 1.0)}
+    assert {(r.doc_id, r.licence, r.dice) for r in got} == {(1, "MIT", 1.0), (2, "MIT", 1.0), (3, "GPL-3.0", 1.0)}
     assert licences.licence_statements(empty, templates).count() == 0
 
 
