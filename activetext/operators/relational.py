@@ -123,3 +123,8 @@ def post_hour(date: str) -> Column:
     written = F.when(F.col(date).rlike(form), F.regexp_replace(date, form, "$1 $2 -07:00"))
     seconds = F.unix_seconds(F.try_to_timestamp(written, F.lit("MMM dd HH:mm:ss yyyy XXX")))
     return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+
+
+def hourly_counts(posts: DataFrame) -> DataFrame:
+    """Posts per UTC hour of ``date`` and label; see :func:`post_hour`."""
+    return posts.groupBy(post_hour("date").alias("hour"), "target").agg(F.count("*").alias("posts"))

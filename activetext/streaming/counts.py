@@ -1,59 +1,46 @@
-"""Hourly counts of posts by label, corrected message by message.
+"""Hourly counts of posts by label, corrected batch by batch.
 
-The stream keeps each post's latest hour and label as state, keyed by post id.  A newer message
-takes the post out of its old hour and label and puts it into the new ones; an older one or a
-copy changes nothing.  Every batch stores the sum of its changes, so the counts are a sum over a
-short table, and no batch counts the posts again.
+Every batch stores the latest message of each of its posts.  A post that a newer message moves
+leaves its old hour and label and is counted in the new ones; an older message or a copy changes
+nothing.  Every batch also stores the sum of its changes, so the counts are a sum over a short
+table, and no batch counts the posts again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from activetext.operators.relational import post_hour
 from activetext.sources import topic
 
-ORDER = ["received", "msg_partition", "msg_offset"]
+ORDER = ["received_at", "msg_partition", "msg_offset"]
 PLACE = ["hour", "target"]
-STATE = "received bigint, msg_partition int, msg_offset bigint, hour bigint, target int"
-CHANGES = "hour bigint, target int, posts int"
 
 
-def _moved(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """-1 for the hour and label that a post leaves, 1 for those it gets."""
-    old = state.get if state.exists else None
-    latest = old
-    for pdf in batches:
-        for row in pdf[ORDER + PLACE].astype("Int64").itertuples(index=False):
-            row = tuple(None if pd.isna(v) else int(v) for v in row)
-            if latest is None or row[:3] > tuple(latest)[:3]:
-                latest = row
-    if latest is not old:
-        state.update(latest)
-        changes = [(*latest[3:], 1)] if old is None else [(*old[3:], -1), (*latest[3:], 1)]
-        out = pd.DataFrame(changes, columns=["hour", "target", "posts"])
-        yield out.astype({"hour": "Int64", "target": "Int32", "posts": "int32"})
+def _store_changes(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Store the batch's latest messages, then what they change in the counts; a repeated batch replaces its own."""
+    latest = batch.groupBy("id").agg(F.max(F.struct(*ORDER, *PLACE)).alias("post"))
+    latest.write.mode("overwrite").parquet(f"{table}/posts/batch={batch_id}")
+    stored = batch.sparkSession.read.parquet(f"{table}/posts")
+    now = stored.where(F.col("batch") == batch_id).select("id", F.col("post").alias("now"))
+    before = stored.where(F.col("batch") < batch_id).join(now.select("id"), "id", "left_semi")
+    before = before.groupBy("id").agg(F.max("post").alias("before"))
+    moved = now.join(before, "id", "left").where("before is null or now > before")
+    added = "named_struct('hour', now.hour, 'target', now.target, 'posts', 1)"
+    removed = "named_struct('hour', before.hour, 'target', before.target, 'posts', -1)"
+    changes = moved.selectExpr(f"inline(if(before is null, array({added}), array({added}, {removed})))")
+    sums = changes.groupBy(*PLACE).agg(F.sum("posts").alias("posts"))
+    sums.write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
 
 
 def start_hourly_counts(records: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the hourly counts of a topic's posts in ``table``; a checkpoint and its table belong together."""
-    posts = topic.decode_records(records).select(
-        "id", F.unix_micros("received_at").alias("received"), "msg_partition", "msg_offset",
-        F.unix_seconds(post_hour("date")).alias("hour"), "target",
+    posts = topic.decode_records(records).select("id", *ORDER, post_hour("date").alias("hour"), "target")
+    writer = posts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: _store_changes(batch, batch_id, table)
     )
-    changes = posts.groupBy("id").applyInPandasWithState(_moved, CHANGES, STATE, "append", GroupStateTimeout.NoTimeout)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy(*PLACE).agg(F.sum("posts").alias("posts"))
-        sums.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-
-    writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -61,5 +48,5 @@ def start_hourly_counts(records: DataFrame, table: str, checkpoint: str, availab
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     """hour, target and the posts that are there now."""
-    sums = spark.read.parquet(table).groupBy(*PLACE).agg(F.sum("posts").alias("posts"))
-    return sums.where("posts <> 0").select(F.timestamp_seconds("hour").alias("hour"), "target", "posts")
+    sums = spark.read.parquet(f"{table}/changes").groupBy(*PLACE).agg(F.sum("posts").alias("posts"))
+    return sums.where("posts <> 0").select("hour", "target", "posts")

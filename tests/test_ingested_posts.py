@@ -59,6 +59,21 @@ def test_hourly_counts_equal_a_recount_after_every_batch(spark):
         assert {(h, t): n for h, t, n in found.collect()} == want
 
 
+def test_hourly_counts_take_a_whole_topic_at_once(spark):
+    """One batch of 60,000 messages, made up for the test: every post is sent twice, the second time an hour later."""
+    root = tempfile.mkdtemp(prefix="hourly-all-")
+    rows = [(k, k, k % 30_000, 3 + k // 30_000, 4) for k in range(60_000)]
+    write_records(spark, f"{root}/in", "all", rows)
+    stream = ingest.read_topic_stream(spark, f"{root}/in/*")
+    query = counts.start_hourly_counts(stream, f"{root}/counts", f"{root}/ck")
+    try:
+        assert query.awaitTermination(45)
+    finally:
+        query.stop()
+    found = counts.read_hourly_counts(spark, f"{root}/counts").selectExpr("hour(hour)", "target", "posts")
+    assert [tuple(r) for r in found.collect()] == [(11, 4, 30_000)]
+
+
 def test_classifying_goes_on_after_a_restart(spark):
     root = tempfile.mkdtemp(prefix="classified-")
     posts = [(4 if k % 2 else 0, k, "d", "f", "u", f"text {k % 3} {'good' if k % 2 else 'bad'}") for k in range(40)]
