@@ -131,6 +131,22 @@ def test_edit_distance():
         assert linededup.edit_distance(a, b) == table(a, b)
 
 
+def test_pairs_counted_at_once_are_alike_as_one_by_one(monkeypatch):
+    # Invented strings of up to 700 characters with some letters replaced, left out or doubled; equal and empty ones.
+    rng, pairs = random.Random(12), [("", ""), ("", "a"), ("same", "same"), ("x" * 64, "y" * 64), ("\ud800b" * 40, "b\ud800" * 40)]
+    for k in range(1_500):
+        text = prose(k, rng.choice((2, 13, 16, 40, 170)))
+        share = rng.random() * 0.4
+        pairs.append((text, "".join(rng.choice(("", "q", 2 * c, "\u65e5")) if rng.random() < share else c for c in text)))
+    want = [linededup.alike(a, b, 0.8) for a, b in pairs]
+    one, other = map(list, zip(*pairs, strict=True))
+    monkeypatch.setattr(linededup, "edit_distance", None)  # no pair is left to the slow way
+    assert 500 < sum(want) < 1_300 and linededup.alike_pairs(one, other, 0.8).tolist() == want
+    monkeypatch.setattr(linededup, "TABLE_WORDS", 2_000)  # so that tables are cut in two
+    assert linededup.alike_pairs(one, other, 0.8).tolist() == want
+    assert linededup.alike_pairs([], [], 0.8).tolist() == []
+
+
 def test_repeated_lines_stay_once(spark, docs, empty):
     passage = prose(6, 200)
     rows = [
