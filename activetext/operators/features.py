@@ -84,6 +84,22 @@ def fit_features(df: DataFrame, **kwargs) -> PipelineModel:
     return feature_pipeline(**kwargs).fit(df)
 
 
+def fit_featurize(df: DataFrame, folder: str, **kwargs) -> tuple[PipelineModel, DataFrame]:
+    """:func:`fit_features` and the features of the same rows, with each text cleaned and counted once.
+
+    The hashed counts are written to the new ``folder``, and read for the document frequencies and for the features.
+    """
+    *stages, idf = feature_pipeline(**kwargs).getStages()
+    counted = df
+    for stage in stages:
+        counted = stage.transform(counted)
+    counted = counted.select(*df.columns, idf.getInputCol())
+    counted.write.parquet(folder)
+    counted = df.sparkSession.read.schema(counted.schema).parquet(folder)
+    fitted = idf.fit(counted)
+    return PipelineModel([*stages, fitted]), fitted.transform(counted).drop(idf.getInputCol())
+
+
 def featurize(model: PipelineModel, df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Apply a fitted feature model; helper columns are dropped.  Rows that have features keep them."""
     if model.stages[-1].getOutputCol() in df.columns:

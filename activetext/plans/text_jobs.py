@@ -98,12 +98,11 @@ def featurize_posts(spark: SparkSession, folder: str, model_path: str | None = N
 
     The model is saved at ``model_path``, so that ``PipelineModel.load`` can apply it to other posts.
     """
-    posts = tables.posts(spark, folder)
-    model = FT.fit_features(posts)
-    model.save(model_path or f"{new_run_dir(spark, 'feature-model')}/model")
-    return FT.featurize(model, posts).select(
-        "id", "target", FT.features_array("features").alias("features")
-    )
+    run_dir = new_run_dir(spark, "feature-model")
+    posts = tables.posts(spark, folder).select("id", "target", "text")
+    model, featurized = FT.fit_featurize(posts, f"{run_dir}/counts")
+    model.save(model_path or f"{run_dir}/model")
+    return featurized.select("id", "target", FT.features_array("features").alias("features"))
 
 
 def featurize_pool(spark: SparkSession, folder: str) -> DataFrame:

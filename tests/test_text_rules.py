@@ -8,6 +8,7 @@ import io
 import pytest
 
 from activetext.functions import text as T
+from activetext.operators import features
 from activetext.plans import tables
 
 from . import text_model as M
@@ -98,3 +99,15 @@ def test_cleaning_runs_without_python_workers(spark, sf01):
     plan = out.getvalue()
     assert "Project" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_features_are_made_from_texts_counted_once(spark, tmp_path, capsys):
+    # Invented posts, with a null and an empty text and a repeated row.
+    rows = [(1, "Good :) day"), (2, None), (3, ""), (4, "good <b>day</b> day"), (4, "good <b>day</b> day")]
+    df = spark.createDataFrame(rows, "id bigint, text string")
+    model, got = features.fit_featurize(df, str(tmp_path / "counts"))
+    assert got.columns == ["id", "text", "features"]
+    want = features.featurize(features.fit_features(df), df)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) == sorted(map(str, features.featurize(model, df).collect()))
+    got.explain()
+    assert "regexp_replace" not in capsys.readouterr().out
