@@ -129,3 +129,12 @@ def test_texts_are_computed_once(spark, odd):
     assert store.refresh(posts, 2)["computed"] == 0 and store.runs().count() == 2
     featured = FT.featurize(model, posts)
     assert FT.featurize(model, featured) is featured
+
+
+def test_features_are_stored_without_their_zeros(spark):
+    texts = spark.createDataFrame([("good day",), ("bad day",)], "text string")
+    store = TextFeatures(spark, tempfile.mkdtemp(prefix="sparse-"), FT.fit_features(texts))
+    store.refresh(texts, 1)
+    stored = spark.read.parquet(f"{store.root}/texts").select(F.unwrap_udt("features").alias("v"))
+    assert {len(r.v["values"]) for r in stored.collect()} == {2}
+    assert {len(r.features) for r in store.read().collect()} == {1000}
