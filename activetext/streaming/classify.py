@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from activetext.operators import learn
-from activetext.operators.features import featurize, fit_features
+from activetext.operators.features import featurize, fit_featurize
+from activetext.session import new_run_dir
 from activetext.sources.files import read_if_present
 from activetext.streaming.ingest import append_new_records, stream_identity
 
@@ -26,8 +27,8 @@ class SentimentModel:
 
     @staticmethod
     def fit(posts: DataFrame, C: float = 1.0) -> SentimentModel:
-        features = fit_features(posts)
-        return SentimentModel(features, learn.fit_logistic(featurize(features, posts), C))
+        features, posts = fit_featurize(posts.select("text", "target"), new_run_dir(posts.sparkSession, "term-counts"))
+        return SentimentModel(features, learn.fit_logistic(posts, C))
 
     def save(self, path: str) -> None:
         """Save both parts at a new path, and then a mark that they are complete."""

@@ -138,3 +138,16 @@ def test_features_are_stored_without_their_zeros(spark):
     stored = spark.read.parquet(f"{store.root}/texts").select(F.unwrap_udt("features").alias("v"))
     assert {len(r.v["values"]) for r in stored.collect()} == {2}
     assert {len(r.features) for r in store.read().collect()} == {1000}
+
+
+@pytest.fixture
+def cleaned(monkeypatch):
+    """The tables whose texts have been cleaned for features."""
+    tables_, clean = [], FT.TextCleaner._transform
+    monkeypatch.setattr(FT.TextCleaner, "_transform", lambda self, df: tables_.append(df) or clean(self, df))
+    return tables_
+
+
+def test_a_sentiment_model_cleans_its_posts_once(spark, odd, cleaned):
+    classify.SentimentModel.fit(tables.posts(spark, odd))
+    assert len(cleaned) == 1
