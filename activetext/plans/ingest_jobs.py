@@ -209,11 +209,8 @@ def evaluate_on_ingested_posts(spark: SparkSession, folder: str, out_dir: str |
     ingested = _upserted(spark, tables.records_glob(folder), root)
     training = relational.posts_not_in_pool(tables.posts(spark, folder), ingested)
     run = new_run_dir(spark, "ingested-evaluation-run")
-    training.write.parquet(f"{run}/training")
-    training = spark.read.parquet(f"{run}/training")
-
-    features = FT.fit_features(training)
-    classifier, _, _, n_training = initial_fit(FT.featurize(features, training))
+    features, training = FT.fit_featurize(training, f"{run}/training")
+    classifier, _, _, n_training = initial_fit(training)
     SentimentModel(features, classifier).save(f"{run}/model")
     test = FT.featurize(features, ingested.where("target in (0, 4)"))
     row = learn.evaluate(classifier, test, n_training)

@@ -151,3 +151,8 @@ def cleaned(monkeypatch):
 def test_a_sentiment_model_cleans_its_posts_once(spark, odd, cleaned):
     classify.SentimentModel.fit(tables.posts(spark, odd))
     assert len(cleaned) == 1
+
+
+def test_an_evaluation_cleans_training_and_test_posts_once(spark, odd, cleaned):
+    ingest_jobs.evaluate_on_ingested_posts(spark, odd)
+    assert len(cleaned) == 2
