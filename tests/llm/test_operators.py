@@ -320,6 +320,28 @@ def test_lines_with_one_word_changed_are_found(spark):
     assert all(i % 2 for i in gone) and same > 300 and len(gone) >= 0.98 * same
 
 
+def test_all_alike_lines_under_a_key_meet(spark):
+    # Invented lines of one length that all begin alike; only the second of each pair ends nearly like the first.
+    rng, begin, rows = random.Random(5), prose(1, 100)[:300], []
+    for k in range(150):
+        own = prose(100 + k, 100)[:200]
+        rows += [(2 * k, begin + own), (2 * k + 1, begin + "".join(rng.choice("xyz") if rng.random() < 0.3 else c for c in own))]
+    texts = [t for _, t in rows]
+    assert linededup.alike_pairs(texts[::2], texts[1::2], 0.8).all() and not linededup.alike_pairs(texts[1:-1:2], texts[2::2], 0.8).any()
+    got = linededup.without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).where("removed_lines = 1")
+    gone = {r.doc_id for r in got.collect()}
+    assert gone <= set(range(1, 300, 2)) and len(gone) >= 0.9 * 150
+
+
+def test_short_alike_lines_are_found():
+    # Invented words of 5 to 20 letters, each with one letter changed.
+    rng = random.Random(6)
+    lines = ["".join(rng.choices("abcdefghijklmnop", k=5 + k % 16)) for k in range(800)]
+    places = [rng.randrange(len(t)) for t in lines]
+    (one, _), (other, _) = linededup.sketches(lines), linededup.sketches([t[:k] + "x" + t[k + 1 :] for t, k in zip(lines, places, strict=True)])
+    assert ((one == other) & (one != linededup.NO_RUN)).any(axis=1).mean() >= 0.9
+
+
 def test_symbol_ridden_texts_are_rejected(spark):
     # Invented texts: most are prose, some have symbols on or between their words, some are too short.
     rows = [(k, prose(k, 120)) for k in range(300)] + [(k, prose(k, 9)) for k in range(300, 330)]
